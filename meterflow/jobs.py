@@ -10,11 +10,19 @@ Calendar buckets are UTC: each job pins the session time zone.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.operators import indicators, readings, rollups, series, territory
-from meterflow.session import configure, materialize
+from meterflow.functions.parse import decimal_value, feed_instant
+from meterflow.operators import accounts, devices, feeds, indicators, readings, rollups, series, territory
+from meterflow.plans import consumption as plans_consumption
+from meterflow.plans import devices as device_pulls
+from meterflow.plans import imports, refresh
+from meterflow.session import configure, materialize, run_folder
+from meterflow.streaming import devices as streams
 from meterflow.sources.tables import Tables
 
 
@@ -277,3 +285,230 @@ def first_rows(spark: SparkSession, root: str, metric: str = "sum", grain: str =
 
 def contract_year_report(spark: SparkSession, root: str) -> DataFrame:
     return series.contract_year_report(_month_totals(spark, root))
+
+
+# ---------------------------------------------------------------- raw feeds
+
+def _contracts_built(t: Tables) -> DataFrame:
+    return feeds.build_contracts(t.contract_rows)
+
+
+def build_consumers(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.build_consumers(_tables(spark, root).consumer_rows)
+
+
+def build_contracts(spark: SparkSession, root: str) -> DataFrame:
+    return _contracts_built(_tables(spark, root))
+
+
+def resolve_feed_contracts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return feeds.resolve_feed_contracts(t.consumption_rows, _contracts_built(t))
+
+
+def build_readings(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return feeds.build_readings(feeds.resolved_lines(t.consumption_rows, _contracts_built(t)))
+
+
+def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, _contracts_built(t)))
+
+
+def orphan_feed_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return feeds.orphan_feed_keys(t.consumption_rows, t.contract_rows)
+
+
+def id_hash_collisions(spark: SparkSession, root: str) -> DataFrame:
+    return feeds.id_hash_collisions(feeds.build_consumers(_tables(spark, root).consumer_rows))
+
+
+def capped_feed(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:
+    return feeds.capped_feed(_tables(spark, root).consumption_rows, n)
+
+
+RECORD_FIELDS = "model string, uri string, properties map<string, string>"
+
+
+def _consumer_record() -> F.Column:
+    uri = F.concat(F.lit("persid:Identity_0/"), F.col("consumer_id"))
+    props = F.create_map(
+        F.lit("email"), F.col("email"), F.lit("displayName"), F.col("display_name"),
+        F.lit("postName"), F.col("city_id"), F.lit("country"), F.col("country_id"))
+    return F.array(F.struct(F.lit("persid:Identity_0").alias("model"), uri.alias("uri"), props.alias("properties")))
+
+
+def _contract_record() -> F.Column:
+    uri = F.concat(F.lit("enercontr:EnergyConsumptionContract_0/"), F.col("contract_id"))
+    props = F.create_map(
+        F.lit("provider"), F.col("provider_id"), F.lit("consumer"), F.col("consumer_id"),
+        F.lit("customerKey"), F.col("customer_key"), F.lit("displayName"), F.col("display_name"))
+    return F.array(F.struct(F.lit("enercontr:EnergyConsumptionContract_0").alias("model"),
+                            uri.alias("uri"), props.alias("properties")))
+
+
+def _reading_record() -> F.Column:
+    uri = F.concat_ws("/", F.lit("enercons:EnergyConsumption_0"), F.col("contract_id"),
+                      F.date_format("ts", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"))
+    props = F.create_map(
+        F.lit("contract"), F.col("contract_id"), F.lit("date"), F.col("ts").cast("string"),
+        F.lit("globalKWH"), F.col("kwh").cast("string"))
+    record = F.struct(F.lit("enercons:EnergyConsumption_0").alias("model"), uri.alias("uri"), props.alias("properties"))
+    return F.when(F.col("ts").isNotNull() & F.col("kwh").isNotNull(), F.array(record))
+
+
+def map_records(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line mapped to store records; unreadable reading lines map to none."""
+    t = _tables(spark, root)
+    contracts = _contracts_built(t)
+    typed_lines = feeds.resolved_lines(t.consumption_rows, contracts).select(
+        "contract_id",
+        F.col("row_pos"),
+        feed_instant("ts").alias("ts"),
+        decimal_value("kwh").alias("kwh"),
+    )
+    return (
+        feeds.map_records(feeds.build_consumers(t.consumer_rows), _consumer_record)
+        .unionByName(feeds.map_records(contracts, _contract_record))
+        .unionByName(feeds.map_records(typed_lines, _reading_record))
+    )
+
+
+# ---------------------------------------------------------------- device messages
+
+def extract_device_readings(spark: SparkSession, root: str) -> DataFrame:
+    return devices.extract_device_readings(_tables(spark, root).device_messages)
+
+
+def resolve_device_contracts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return devices.resolve_device_contracts(devices.extract_device_readings(t.device_messages), t.contract_docs)
+
+
+def orphan_device_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return devices.orphan_device_keys(devices.extract_device_readings(t.device_messages), t.contract_docs)
+
+
+def rejected_device_messages(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    resolved = devices.resolved_messages(devices.extract_device_readings(t.device_messages), t.contract_docs)
+    return devices.rejected_device_messages(resolved)
+
+
+def approx_device_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return devices.approx_device_keys_per_day(devices.extract_device_readings(_tables(spark, root).device_messages))
+
+
+# ---------------------------------------------------------------- accounts
+
+def contract_for_email(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return accounts.contract_for_email(t.device_messages.select("email"), t.consumer_docs, t.contract_docs)
+
+
+def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
+    t = _tables(spark, root)
+    resolved = accounts.contract_for_email(t.device_messages.select("email"), t.consumer_docs, t.contract_docs)
+    return accounts.email_series(resolved, rollups.contract_rollup(_typed(t), metric, grain))
+
+
+# ---------------------------------------------------------------- store plans
+
+def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str = "year",
+                by: str = "city", city: str | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    contracts = None
+    if by == "city":
+        city = _city(spark, root, city)
+        contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, city)
+    return plans_consumption.consumption(_typed(t), metric, grain, by, contracts, city)
+
+
+def merge_consumers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = run_folder(spark, "merge-consumers")
+    imports.merge_consumers(spark, t.consumer_rows, store)
+    return imports.stored(spark, store, "consumers").select(
+        "consumer_id", "row_pos", "email", "first_name", "last_name", "display_name",
+        "street", "post_code", "city_id", "country_id")
+
+
+def merge_contracts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = run_folder(spark, "merge-contracts")
+    imports.merge_contracts(spark, t.contract_rows, store)
+    return imports.stored(spark, store, "contracts").select(
+        "contract_id", "row_pos", "provider_id", "consumer_id", "customer_key", "display_name")
+
+
+def import_dataset(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = run_folder(spark, "import")
+    return imports.import_dataset(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store)
+
+
+def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = run_folder(spark, "refresh")
+    return refresh.refresh_rollups(spark, t.reading_docs, _listed(t), store)
+
+
+def city_series_or_compute(spark: SparkSession, root: str, city: str | None = None,
+                           grain: str = "day") -> DataFrame:
+    t = _tables(spark, root)
+    name = _city(spark, root, city)
+    contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, name)
+    store = run_folder(spark, "city-series")
+    return refresh.city_series_or_compute(spark, _typed(t), contracts, store, name, grain)
+
+
+def pull_new_device_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    store = run_folder(spark, "device-pull")
+    device_pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
+    return device_pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
+
+
+def pull_device_rows_since(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    if since is None:
+        since = dt.datetime(2023, 1, 1)
+    store = run_folder(spark, "device-since")
+    return device_pulls.pull_device_rows_since(spark, t.device_messages, t.contract_docs, store, since)
+
+
+# ---------------------------------------------------------------- streams
+
+def _stream_source(t: Tables, name: str) -> tuple[str, str | None]:
+    """Folder to stream and file-name filter for one input table."""
+    path = t.path(name)
+    if os.path.isdir(path):
+        return path, None
+    return t.root, os.path.basename(path)
+
+
+def ingest_device_stream(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = run_folder(spark, "device-stream")
+    store = os.path.join(run, "store")
+    source, glob = _stream_source(t, "device_messages")
+    query = streams.ingest_device_stream(spark, source, t.path("contract_docs"), store,
+                                         os.path.join(run, "checkpoint"), glob=glob)
+    query.awaitTermination()
+    return device_pulls.stored_readings(spark, store)
+
+
+def device_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = run_folder(spark, "device-hourly")
+    store = os.path.join(run, "store")
+    source, glob = _stream_source(t, "device_messages")
+    ingest = streams.ingest_device_stream(spark, source, t.path("contract_docs"), store,
+                                          os.path.join(run, "ingest-checkpoint"), glob=glob)
+    ingest.awaitTermination()
+    hourly = streams.hourly_device_means(spark, store, os.path.join(run, "hourly-checkpoint"))
+    hourly.awaitTermination()
+    return streams.hourly_means(spark, store)

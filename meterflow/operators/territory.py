@@ -199,7 +199,7 @@ def approx_city_day_contracts(typed: DataFrame, contracts: DataFrame, rsd: float
     city map; the per-city count is a HyperLogLog++ estimate merged across
     partitions, so a very large city never needs an exact distinct shuffle.
     """
-    reporting = typed.groupBy("contract", F.to_date("ts").alias("period")).agg()
+    reporting = typed.select("contract", F.to_date("ts").alias("period")).distinct()
     return (
         reporting.join(contracts.select("contract", "city"), "contract")
         .groupBy("city", "period")
