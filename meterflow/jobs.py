@@ -512,3 +512,8 @@ def device_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
     hourly = streams.hourly_device_means(spark, store, os.path.join(run, "hourly-checkpoint"))
     hourly.awaitTermination()
     return streams.hourly_means(spark, store)
+
+
+def listed_city_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """contract -> city for every listed city."""
+    return _listed(_tables(spark, root))

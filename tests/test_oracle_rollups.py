@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from support import assert_matches_sql
 from meterflow import jobs
 from meterflow.operators import readings as R
 from meterflow.operators import rollups as U
