@@ -169,22 +169,39 @@ def _listed(t: Tables) -> DataFrame:
     return territory.listed_city_contracts(t.areas, t.consumer_docs, t.contract_docs)
 
 
+def _saved_days(spark: SparkSession, t: Tables) -> DataFrame:
+    """Daily means and totals of every contract, saved once for jobs that read
+    several grains (the readings are then scanned once)."""
+    return materialize(spark, rollups.daily(_typed(t)))
+
+
+def _day_totals(days: DataFrame) -> DataFrame:
+    return days.select("contract", "period", F.col("sum_value").alias("value"))
+
+
+def _saved_listed(spark: SparkSession, t: Tables) -> DataFrame:
+    """The contract -> city map, saved once for jobs that join it several times."""
+    return materialize(spark, _listed(t))
+
+
 def all_city_averages(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return territory.all_city_averages(_typed(t), _listed(t))
+    return territory.all_city_averages(_day_totals(_saved_days(spark, t)), _saved_listed(spark, t))
 
 
 def city_series(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
     t = _tables(spark, root)
-    rows = territory.all_city_averages(_typed(t), _listed(t)).where(F.col("grain") == grain)
+    day_totals = rollups.sum_day(_typed(t))
+    rows = territory.all_city_averages(day_totals, _listed(t)).where(F.col("grain") == grain)
     return series.with_position(rows, "city").select("city", "pos", "period", "value")
 
 
 def city_overview(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    listed = _listed(t)
+    listed = _saved_listed(spark, t)
     cities = territory.list_cities(t.areas, t.consumer_docs, t.contract_docs)
-    return territory.city_overview(territory.all_city_averages(_typed(t), listed), listed, cities)
+    city_rows = territory.all_city_averages(_day_totals(_saved_days(spark, t)), listed)
+    return territory.city_overview(city_rows, listed, cities)
 
 
 def approx_city_day_contracts(spark: SparkSession, root: str) -> DataFrame:
@@ -200,9 +217,9 @@ def approx_city_month_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def available_years(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    typed = _typed(t)
-    contract_years = series.available_years(rollups.sum_day(typed), "contract")
-    city_days = territory.all_city_averages(typed, _listed(t)).where(F.col("grain") == "day")
+    day_totals = _day_totals(_saved_days(spark, t))
+    contract_years = series.available_years(day_totals, "contract")
+    city_days = territory.city_mean(day_totals, _listed(t))
     city_years = series.available_years(city_days, "city")
     return (
         contract_years.select(F.lit("contract").alias("scope"), "subject", "year")
@@ -241,8 +258,7 @@ def latest_daily_average(spark: SparkSession, root: str) -> DataFrame:
 
 
 def contract_overview(spark: SparkSession, root: str) -> DataFrame:
-    typed = _typed(_tables(spark, root))
-    days = materialize(spark, rollups.daily(typed))
+    days = _saved_days(spark, _tables(spark, root))
     day_avgs = days.select("contract", "period", F.col("avg_value").alias("value"))
     day_totals = days.select("contract", "period", F.col("sum_value").alias("value"))
     months = rollups.monthly(day_totals)

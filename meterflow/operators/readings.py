@@ -26,10 +26,16 @@ def _with_checks(reading_docs: DataFrame) -> DataFrame:
 
 
 def typed_readings(reading_docs: DataFrame) -> DataFrame:
-    """contract, ts, kwh of every valid reading document."""
+    """contract, ts, kwh of every valid reading document.
+
+    The null checks are stated as plain predicates on the nested fields so
+    that Parquet can use them at the scan.
+    """
+    present = reading_docs.where(F.col("_p.contract").isNotNull() & F.col("_p.date").isNotNull())
     return (
-        _with_checks(reading_docs)
-        .where(F.col("reason").isNull())
+        reading_fields(present)
+        .withColumn("kwh", decimal_value("raw"))
+        .where(F.col("kwh").isNotNull())
         .select("contract", "ts", "kwh")
     )
 

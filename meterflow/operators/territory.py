@@ -143,16 +143,18 @@ def city_avg_year(typed: DataFrame, contracts: DataFrame) -> DataFrame:
     return city_avg(typed, contracts, "year")
 
 
-def all_city_averages(typed: DataFrame, contracts: DataFrame) -> DataFrame:
+def all_city_averages(day_totals: DataFrame, contracts: DataFrame) -> DataFrame:
     """city, grain, period, value for every city in ``contracts`` and each grain.
 
-    One daily frame feeds all three grains; monthly and yearly city means are
-    taken over monthly and yearly contract totals. When most contracts are
-    listed, filtering raw readings first would shuffle them by contract, so
-    the totals are computed for all contracts and joined at the daily level,
-    where rows per contract are bounded by the calendar.
+    ``day_totals`` (contract, period, value) are the daily contract totals;
+    monthly and yearly city means are taken over the monthly and yearly
+    totals derived from them. Pass a saved daily frame (see
+    ``session.materialize``) when several grains are read, so the readings are
+    scanned once. Totals are joined to cities at the daily level, where rows
+    per contract are bounded by the calendar: filtering raw readings by
+    contract first would shuffle them by contract, with all the skew of a
+    contract holding a large share of the readings.
     """
-    day_totals = rollups.sum_day(typed)
     month_totals = rollups.sum_month(day_totals)
     year_totals = rollups.sum_year(month_totals)
     frames = [
