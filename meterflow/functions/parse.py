@@ -21,6 +21,8 @@ FEED_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(
 DEVICE_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 
 _INFINITY = float("inf")
+# The white-space characters stripped around a measure (those of regex \s).
+WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c: Column | str) -> Column:
@@ -28,8 +30,8 @@ def _col(c: Column | str) -> Column:
 
 
 def stripped(text: Column | str) -> Column:
-    """Text without leading and trailing white space (any \\s, not only blanks)."""
-    return F.regexp_replace(_col(text), r"^\s+|\s+$", "")
+    """Text without leading and trailing white space (any of ``WHITE_SPACE``)."""
+    return F.trim(_col(text), F.lit(WHITE_SPACE))
 
 
 def is_decimal_text(text: Column | str) -> Column:
