@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.parse import decimal_value, feed_instant
-from meterflow.operators import accounts, devices, feeds, indicators, readings, rollups, series, territory
+from meterflow.operators import accounts, devices, feeds, indicators, providers, readings, rollups, series, territory
 from meterflow.plans import consumption as plans_consumption
 from meterflow.plans import devices as device_pulls
 from meterflow.plans import imports, refresh
@@ -533,3 +533,11 @@ def device_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
 def listed_city_contracts(spark: SparkSession, root: str) -> DataFrame:
     """contract -> city for every listed city."""
     return _listed(_tables(spark, root))
+
+
+# ---------------------------------------------------------------- providers
+
+def provider_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    month_totals = rollups.contract_rollup(_typed(t), "sum", "month")
+    return providers.provider_month_totals(month_totals, t.contract_docs)

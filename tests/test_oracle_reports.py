@@ -7,6 +7,7 @@ import pytest
 from support import assert_matches_sql
 from meterflow import jobs
 from meterflow.operators import indicators as I
+from meterflow.operators import providers as V
 from meterflow.operators import series as S
 from meterflow.operators import territory as T
 
@@ -36,6 +37,7 @@ CASES = {
     "series_pages": (jobs.series_pages, S.SERIES_PAGES_SUM_DAY_SQL),
     "first_rows": (jobs.first_rows, S.FIRST_ROWS_SUM_DAY_SQL),
     "contract_year_report": (jobs.contract_year_report, S.CONTRACT_YEAR_REPORT_SQL),
+    "provider_month_totals": (jobs.provider_month_totals, V.PROVIDER_MONTH_TOTALS_SQL),
 }
 
 
