@@ -133,13 +133,54 @@ def id_hash_collisions(consumers: DataFrame) -> DataFrame:
     )
 
 
+def position_cutoff(feed: DataFrame, n: int, buckets: int = 1024) -> int | None:
+    """The position of the n-th line (positions are unique), or None when the
+    feed has at most n lines.
+
+    An exact selection without sorting the feed: each pass counts the lines
+    of the current position range in at most ``buckets`` equal-width buckets
+    (a small aggregate), keeps the bucket holding the n-th line, and narrows
+    the range to it. Range filters on ``row_pos`` reach the Parquet scan, and
+    a 64-bit range needs at most 7 passes.
+    """
+    pos = F.col("row_pos")
+    low, high, total = feed.agg(F.min(pos), F.max(pos), F.count(F.lit(1))).first()
+    if total is None or total <= n:
+        return None
+    need = n
+    while True:
+        width = max(1, -(-(high - low + 1) // buckets))
+        counts = sorted(
+            (r[0], r[1])
+            for r in feed.where(pos.between(low, high))
+            .groupBy(F.expr(f"(row_pos - {low}L) div {width}L"))
+            .count()
+            .collect()
+        )
+        before = 0
+        for bucket, count in counts:
+            if before + count >= need:
+                break
+            before += count
+        need -= before
+        low, high = low + bucket * width, min(high, low + (bucket + 1) * width - 1)
+        if count == need:
+            return feed.where(pos.between(low, high)).agg(F.max(pos)).first()[0]
+        if width == 1:
+            return low
+
+
 def capped_feed(feed: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The first ``n`` lines of a feed by position.
+    """The first ``n`` lines of a feed by position (all lines if fewer).
 
-    A top-n by ``row_pos``: each partition keeps only its own first n lines
-    before they are merged.
+    The cutoff position is found first (``position_cutoff``, a few small
+    aggregate passes), then the feed is filtered by it: no task ever holds
+    n lines for sorting, however large n is.
     """
-    return feed.orderBy("row_pos").limit(n)
+    cutoff = position_cutoff(feed, n)
+    if cutoff is None:
+        return feed
+    return feed.where(F.col("row_pos") <= F.lit(cutoff))
 
 
 def map_records(rows: DataFrame, mapper: Callable[[], Column]) -> DataFrame:

@@ -234,3 +234,19 @@ def test_approximate_counts_stay_within_bounds(spark, scale):
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
     assert t is not None
+
+
+@pytest.mark.parametrize("n", [1, 2, 7, 100, 1999, 2000, 5000])
+def test_position_cutoff_is_exact(spark, small_root, n):
+    feed = Tables(spark, small_root).consumption_rows
+    got = sorted(r["row_pos"] for r in feeds.capped_feed(feed, n).select("row_pos").collect())
+    want = sorted(r["row_pos"] for r in feed.select("row_pos").collect())[:n]
+    assert got == want
+
+
+def test_position_cutoff_on_sparse_positions(spark):
+    positions = [3, 10, 11, 2**40, 2**40 + 5, 2**62]
+    feed = spark.createDataFrame([(p,) for p in positions], "row_pos bigint")
+    for n in range(1, len(positions) + 1):
+        got = sorted(r["row_pos"] for r in feeds.capped_feed(feed, n).collect())
+        assert got == positions[:n]
