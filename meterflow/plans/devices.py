@@ -20,6 +20,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
@@ -54,9 +55,19 @@ def store_batch(spark: SparkSession, rows: DataFrame, contract_docs: DataFrame,
                 batch: str) -> int:
     """Process one batch of device rows; returns the number of readings added.
 
-    Contracts are looked up afresh from ``contract_docs`` on every call.
+    Contracts are looked up afresh from ``contract_docs`` on every call. The
+    extracted messages feed three outputs, so they are kept (memory, then
+    disk) for the duration of the batch instead of being re-read three times.
     """
-    extracted = devices.extract_device_readings(rows)
+    extracted = devices.extract_device_readings(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _store_extracted(spark, extracted, contract_docs, store, batch)
+    finally:
+        extracted.unpersist()
+
+
+def _store_extracted(spark: SparkSession, extracted: DataFrame, contract_docs: DataFrame, store: str,
+                     batch: str) -> int:
     resolved = devices.resolved_messages(extracted, contract_docs)
     candidates = devices.first_per_instant(devices.device_readings(resolved)).withColumn(
         "month", F.trunc("ts", "month"))
