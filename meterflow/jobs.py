@@ -319,17 +319,17 @@ def build_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_feed_contracts(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return feeds.resolve_feed_contracts(t.consumption_rows, _contracts_built(t))
+    return feeds.resolve_feed_contracts(t.consumption_rows, t.contract_rows)
 
 
 def build_readings(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return feeds.build_readings(feeds.resolved_lines(t.consumption_rows, _contracts_built(t)))
+    return feeds.build_readings(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
 
 
 def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, _contracts_built(t)))
+    return feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
 
 
 def orphan_feed_keys(spark: SparkSession, root: str) -> DataFrame:
@@ -379,7 +379,7 @@ def map_records(spark: SparkSession, root: str) -> DataFrame:
     """Every feed line mapped to store records; unreadable reading lines map to none."""
     t = _tables(spark, root)
     contracts = _contracts_built(t)
-    typed_lines = feeds.resolved_lines(t.consumption_rows, contracts).select(
+    typed_lines = feeds.resolved_lines(t.consumption_rows, t.contract_rows).select(
         "contract_id",
         F.col("row_pos"),
         feed_instant("ts").alias("ts"),

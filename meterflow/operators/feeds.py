@@ -39,45 +39,55 @@ def build_consumers(consumer_rows: DataFrame) -> DataFrame:
     )
 
 
-def build_contracts(contract_rows: DataFrame) -> DataFrame:
-    """Contract records with provider, consumer and contract ids; all lines kept."""
+def _contract_id_columns() -> tuple[Column, Column, Column]:
     provider = F.concat_ws("/", _text("country"), _text("siret"))
     consumer = string_hash_id(_text("email"))
+    return provider, consumer, F.concat_ws("/", provider, consumer)
+
+
+def build_contracts(contract_rows: DataFrame) -> DataFrame:
+    """Contract records with provider, consumer and contract ids; all lines kept."""
+    provider, consumer, contract = _contract_id_columns()
     return contract_rows.select(
         "row_pos",
         provider.alias("provider_id"),
         consumer.alias("consumer_id"),
-        F.concat_ws("/", provider, consumer).alias("contract_id"),
+        contract.alias("contract_id"),
         _text("customer_key").alias("customer_key"),
         _text("display_name").alias("display_name"),
     )
 
 
-def contract_by_key(contracts: DataFrame) -> DataFrame:
-    """customer_key -> contract_id of the last contract line with that key.
+def contract_by_key(contract_rows: DataFrame) -> DataFrame:
+    """customer_key (as given) -> contract_id of the last contract line with that key.
 
-    An aggregation (map-side partial, then final), so a key repeated on many
-    lines never gathers its lines in one place.
+    All contract lines take part, including those whose contract id repeats
+    an earlier line. An aggregation (map-side partial, then final), so a key
+    repeated on many lines never gathers its lines in one place.
     """
-    return contracts.groupBy("customer_key").agg(
-        F.max_by("contract_id", "row_pos").alias("contract_id")
+    _, _, contract = _contract_id_columns()
+    return (
+        contract_rows.where(F.col("customer_key").isNotNull())
+        .select("customer_key", "row_pos", contract.alias("contract_id"))
+        .groupBy("customer_key")
+        .agg(F.max_by("contract_id", "row_pos").alias("contract_id"))
     )
 
 
-def resolved_lines(consumption_rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Reading lines whose key matches a contract line exactly, with that contract.
+def resolved_lines(consumption_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
+    """Reading lines whose key equals a contract line's key exactly, with that contract.
 
     The key map holds one row per key, so the join never fans out. A key
     holding a large share of the lines is split by adaptive skew handling
     when the map is too large to broadcast.
     """
-    return consumption_rows.join(contract_by_key(contracts), "customer_key").select(
+    return consumption_rows.join(contract_by_key(contract_rows), "customer_key").select(
         "row_pos", "customer_key", "contract_id", "ts", "kwh"
     )
 
 
-def resolve_feed_contracts(consumption_rows: DataFrame, contracts: DataFrame) -> DataFrame:
-    return resolved_lines(consumption_rows, contracts).select("row_pos", "customer_key", "contract_id")
+def resolve_feed_contracts(consumption_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
+    return resolved_lines(consumption_rows, contract_rows).select("row_pos", "customer_key", "contract_id")
 
 
 def _typed_lines(resolved: DataFrame) -> DataFrame:
@@ -105,14 +115,14 @@ def rejected_feed_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
-def orphan_feed_keys(consumption_rows: DataFrame, contracts: DataFrame) -> DataFrame:
+def orphan_feed_keys(consumption_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """Reading-line keys that match no contract line, with their line counts.
 
     Lines are counted per key first, so only one row per key meets the
     contract keys. Null keys form one orphan row.
     """
     per_key = consumption_rows.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n_rows"))
-    known = contracts.select("customer_key").distinct()
+    known = contract_rows.select("customer_key").distinct()
     return per_key.join(known, "customer_key", "left_anti")
 
 
@@ -224,7 +234,9 @@ FROM (SELECT row_pos, coalesce(country, '') || '/' || coalesce(siret, '') AS pro
 
 _RESOLVED_SQL = f"""
 built AS ({BUILD_CONTRACTS_SQL}),
-keymap AS (SELECT customer_key, arg_max(contract_id, row_pos) AS contract_id FROM built GROUP BY customer_key),
+keymap AS (SELECT c.customer_key, arg_max(b.contract_id, b.row_pos) AS contract_id
+           FROM built b JOIN contract_rows c ON c.row_pos = b.row_pos
+           WHERE c.customer_key IS NOT NULL GROUP BY c.customer_key),
 resolved AS (SELECT f.row_pos, f.customer_key, k.contract_id, f.ts, f.kwh
              FROM consumption_rows f JOIN keymap k ON k.customer_key = f.customer_key),
 checked AS (SELECT *,

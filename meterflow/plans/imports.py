@@ -59,12 +59,11 @@ def import_dataset(spark: SparkSession, consumer_rows: DataFrame, contract_rows:
     contracts_read = contract_rows.count()
     contracts_written = merge_contracts(spark, contract_rows, store)
 
-    contracts = feeds.build_contracts(contract_rows)
-    resolved = feeds.resolved_lines(consumption_rows, contracts).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = feeds.resolved_lines(consumption_rows, contract_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         readings_written = append_records(feeds.build_readings(resolved), os.path.join(store, "readings"))
         rejected = append_records(feeds.rejected_feed_rows(resolved), os.path.join(store, "quarantine", "feed_rows"))
-        orphans = feeds.orphan_feed_keys(consumption_rows, contracts)
+        orphans = feeds.orphan_feed_keys(consumption_rows, contract_rows)
         publish(orphans, os.path.join(store, "reports", "orphan_feed_keys"), (), full=True)
         lines_read = consumption_rows.count()
         orphan_lines = lines_read - resolved.count()

@@ -250,3 +250,20 @@ def test_position_cutoff_on_sparse_positions(spark):
     for n in range(1, len(positions) + 1):
         got = sorted(r["row_pos"] for r in feeds.capped_feed(feed, n).collect())
         assert got == positions[:n]
+
+
+def test_feed_keys_match_exactly_as_given(spark):
+    contract_rows = spark.createDataFrame([
+        (1, "111", "FR", "a@example.org", "A", "K1"),
+        (2, "222", "FR", "b@example.org", "B", "K1"),
+        (3, "333", "FR", "c@example.org", "C", None),
+    ], schemas.CONTRACT_ROWS)
+    feed = spark.createDataFrame([
+        (10, "K1", "2024-01-01T00:00:00Z", "1"), (11, " K1", "2024-01-01T00:00:00Z", "1"),
+        (12, "", "2024-01-01T00:00:00Z", "1"), (13, None, "2024-01-01T00:00:00Z", "1"),
+    ], schemas.CONSUMPTION_ROWS)
+    resolved = {r["row_pos"]: r["contract_id"] for r in feeds.resolve_feed_contracts(feed, contract_rows).collect()}
+    b_id = feeds.build_contracts(contract_rows).where("row_pos = 2").first()["contract_id"]
+    assert resolved == {10: b_id}
+    orphans = {r["customer_key"]: r["n_rows"] for r in feeds.orphan_feed_keys(feed, contract_rows).collect()}
+    assert orphans == {" K1": 1, "": 1, None: 1}
