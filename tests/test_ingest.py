@@ -267,3 +267,31 @@ def test_feed_keys_match_exactly_as_given(spark):
     assert resolved == {10: b_id}
     orphans = {r["customer_key"]: r["n_rows"] for r in feeds.orphan_feed_keys(feed, contract_rows).collect()}
     assert orphans == {" K1": 1, "": 1, None: 1}
+
+
+def test_json_documents_read_with_the_envelope_schema(spark):
+    from meterflow.operators import readings
+    from meterflow.sources.documents import scan_documents
+
+    folder = scratch()
+    # Invented reading documents; the measure arrives as text or as a number.
+    with open(os.path.join(folder, "readings.json"), "w") as f:
+        f.write('{"_uri": "c/1", "_t": ["enercons:EnergyConsumption_0"], '
+                '"_p": {"contract": "c", "date": "2024-01-01T00:10:00Z", "global_kwh": "2.5"}}\n')
+        f.write('{"_uri": "c/2", "_t": [], "_p": {"contract": "c", "date": "2024-01-01T00:40:00Z", "global_kwh": 3}}\n')
+        f.write('{"_uri": "c/3", "_t": [], "_p": {"contract": "c", "date": null, "global_kwh": "1"}}\n')
+    docs = scan_documents(spark, folder, "reading_docs", fmt="json")
+    typed = sorted(r["kwh"] for r in readings.typed_readings(docs).collect())
+    assert typed == [2.5, 3.0]
+    assert [r["reason"] for r in readings.rejected_readings(docs).collect()] == ["no_date"]
+
+
+def test_map_records_expands_and_skips(spark):
+    rows = spark.createDataFrame([(1, 0), (2, 1), (3, 2), (4, None)], "id bigint, k int")
+
+    def mapper():
+        record = F.struct(F.col("id").alias("source"), F.lit("r").alias("kind"))
+        return F.when(F.col("k").isNull(), F.lit(None)).otherwise(F.array_repeat(record, F.col("k")))
+
+    out = sorted((r["source"], r["kind"]) for r in feeds.map_records(rows, mapper).collect())
+    assert out == [(2, "r"), (3, "r"), (3, "r")]
