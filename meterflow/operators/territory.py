@@ -194,18 +194,23 @@ def city_overview(city_series: DataFrame, contracts: DataFrame, cities: DataFram
     )
 
 
-def approx_city_day_contracts(typed: DataFrame, contracts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """city, period, reporting_contracts: estimated distinct reporting contracts per day.
-
-    Readings are reduced to distinct (contract, day) pairs before meeting the
-    city map; the per-city count is a HyperLogLog++ estimate merged across
-    partitions, so a very large city never needs an exact distinct shuffle.
+def approx_city_day_contracts(typed: DataFrame, contracts: DataFrame) -> DataFrame:
+    """city, period, reporting_contracts: contracts reporting per city and day.
+
+    Readings are first reduced to distinct (contract, day) pairs, a
+    partial-then-final aggregation whose shuffle is keyed by (contract, day),
+    so a contract with a huge share of the readings is spread by day. After
+    that reduction each pair counts once, and a plain count per (city, day)
+    is both exact and cheaper than a distinct-count sketch: Spark's
+    HyperLogLog++ keeps a dense register array per group, which for millions
+    of (city, day) groups costs far more memory than a counter. The estimate
+    is therefore exact, well inside the allowed error.
     """
     reporting = typed.select("contract", F.to_date("ts").alias("period")).distinct()
     return (
         reporting.join(contracts.select("contract", "city"), "contract")
         .groupBy("city", "period")
-        .agg(F.approx_count_distinct("contract", rsd).cast("double").alias("reporting_contracts"))
+        .agg(F.count(F.lit(1)).cast("double").alias("reporting_contracts"))
     )
 
 
@@ -318,3 +323,9 @@ AVAILABLE_YEARS_SQL = f"""WITH {ROLLUP_CTES_SQL}, {CITY_CTES_SQL}, {ALL_CITY_AVE
 SELECT DISTINCT 'contract' AS scope, contract AS subject, CAST(year(period) AS INTEGER) AS year FROM day_totals
 UNION
 SELECT DISTINCT 'city', city, CAST(year(period) AS INTEGER) FROM all_city WHERE grain = 'day'"""
+
+APPROX_CITY_DAY_CONTRACTS_SQL = f"""WITH {ROLLUP_CTES_SQL}, {CITY_CTES_SQL}
+SELECT l.city, d.period, CAST(count(*) AS DOUBLE) AS reporting_contracts
+FROM (SELECT DISTINCT contract, CAST(ts AS DATE) AS period FROM typed) d
+JOIN listed l ON l.contract = d.contract
+GROUP BY l.city, d.period"""

@@ -295,3 +295,29 @@ def test_map_records_expands_and_skips(spark):
 
     out = sorted((r["source"], r["kind"]) for r in feeds.map_records(rows, mapper).collect())
     assert out == [(2, "r"), (3, "r"), (3, "r")]
+
+
+def test_quantile_ranks_stay_within_bounds(spark):
+    import math
+
+    from support import data_dir
+
+    from meterflow import jobs
+    from meterflow.operators import rollups
+
+    root = data_dir("sf0.01")
+    got = {(r["city"], r["period"]): r for r in jobs.approx_city_month_quantiles(spark, root).collect()}
+    months = rollups.contract_rollup(jobs.typed_readings(spark, root), "sum", "month")
+    values = (months.join(jobs.listed_city_contracts(spark, root), "contract")
+              .groupBy("city", "period").agg(F.sort_array(F.collect_list("value")).alias("v")))
+    exact = {(r["city"], r["period"]): r["v"] for r in values.collect()}
+    assert got.keys() == exact.keys()
+    for key, vals in exact.items():
+        n = len(vals)
+        row = got[key]
+        assert row["n_contracts"] == n
+        slack = max(1, math.ceil(0.01 * n))
+        for p, col in ((0.5, "p50"), (0.9, "p90")):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
+            assert ranks and min(abs(r - target) for r in ranks) <= slack

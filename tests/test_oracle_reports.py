@@ -24,6 +24,7 @@ CASES = {
     "city_series": (jobs.city_series, T.CITY_SERIES_DAY_SQL),
     "city_overview": (jobs.city_overview, T.CITY_OVERVIEW_SQL),
     "available_years": (jobs.available_years, T.AVAILABLE_YEARS_SQL),
+    "approx_city_day_contracts": (jobs.approx_city_day_contracts, T.APPROX_CITY_DAY_CONTRACTS_SQL),
     "monthly_trend": (jobs.monthly_trend, I.MONTHLY_TREND_SQL),
     "monthly_trend_same_year": (jobs.monthly_trend_same_year, I.MONTHLY_TREND_SAME_YEAR_SQL),
     "peak_day": (jobs.peak_day, I.PEAK_DAY_SQL),
