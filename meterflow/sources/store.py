@@ -1,23 +1,36 @@
-"""Sinks of the Parquet store.
+"""Sinks of the Parquet store. Nothing in the store is ever deleted.
 
 * ``append_records``: bulk append with no existence check.
 * ``insert_if_absent``: keeps the first row per key (by an ordering column),
   skips keys already stored, and appends the rest. Existing rows are never
   updated, so repeating a load adds nothing. It assumes one writer at a time.
-* ``publish``: replaces the partitions a frame covers (dynamic overwrite), or
-  the whole table for a full rebuild.
+* ``publish`` / ``add_version`` / ``read_current``: tables whose content is
+  replaced (rebuilds, merges, per-batch reports) are kept as versions. Each
+  write goes to a new folder ``v=<time>-<kind>`` and is then recorded in the
+  table's ``_versions`` list; readers only see recorded versions, so a write
+  that fails half-way is invisible. A ``full`` version supersedes every older
+  one, a ``replace`` version supersedes older content of the partitions it
+  covers, and an ``add`` version adds rows on top. Superseded versions stay on
+  disk until the storage's own retention rules remove them.
 
 Writes are counted with ``DataFrame.observe`` so no second pass is needed.
 """
 
 from __future__ import annotations
 
+import os
+import time
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
+from pyspark.sql.types import StringType, StructField, StructType
+
+VERSIONS = "_versions"
+VERSION = "v"
+FULL, REPLACE, ADD = "full", "replace", "add"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -36,13 +49,10 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return table if table is not None else spark.createDataFrame([], schema)
 
 
-def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = (),
-           overwrite_mode: str = "dynamic") -> int:
+def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> int:
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
-    if mode == "overwrite":
-        writer = writer.option("partitionOverwriteMode", overwrite_mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -76,6 +86,54 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, path: str, key: Sequenc
     return _write(fresh, path, "append", partition_by)
 
 
+def _publish_version(df: DataFrame, path: str, partition_by: Sequence[str], kind: str) -> int:
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+    rows = _write(df, os.path.join(path, f"{VERSION}={version}"), "errorifexists", partition_by)
+    marker = df.sparkSession.createDataFrame([(version,)], StructType([StructField(VERSION, StringType())]))
+    _write(marker, os.path.join(path, VERSIONS), "append")
+    return rows
+
+
 def publish(df: DataFrame, path: str, partition_by: Sequence[str], full: bool = False) -> int:
-    """Replace the stored partitions ``df`` covers; with ``full``, the whole table."""
-    return _write(df, path, "overwrite", partition_by, "static" if full else "dynamic")
+    """Record ``df`` as the new content of the partitions it covers or, with
+    ``full``, of the whole table. Returns the number of rows written."""
+    return _publish_version(df, path, partition_by, FULL if full else REPLACE)
+
+
+def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
+    """Record ``df`` as rows added to the table's current content."""
+    return _publish_version(df, path, partition_by, ADD)
+
+
+def read_current(spark: SparkSession, path: str, schema: StructType,
+                 partition_by: Sequence[str] = ()) -> DataFrame | None:
+    """The current content of a versioned table, or None when nothing is recorded.
+
+    ``schema`` lists the table's columns including ``partition_by``. The list
+    of recorded versions is small (one row per write); the latest version of
+    each partition is found from partition values alone.
+    """
+    recorded = read_table(spark, os.path.join(path, VERSIONS))
+    if recorded is None:
+        return None
+    versions = sorted(r[0] for r in recorded.collect())
+    fulls = [v for v in versions if v.endswith(f"-{FULL}")]
+    live = [v for v in versions if v >= (fulls[-1] if fulls else "")]
+    data = (
+        spark.read.schema(StructType(list(schema.fields) + [StructField(VERSION, StringType())]))
+        .parquet(path)
+        .where(F.col(VERSION).isin(live))
+    )
+    version, added = F.col(VERSION), F.col(VERSION).endswith(f"-{ADD}")
+    if not partition_by:
+        whole = max((v for v in live if not v.endswith(f"-{ADD}")), default="")
+        return data.where((version == whole) | (added & (version > whole))).drop(VERSION)
+    floors = (
+        data.where(~added).groupBy(*partition_by).agg(F.max(VERSION).alias("_floor"))
+    )
+    floor = F.col("_floor")
+    return (
+        data.join(floors, list(partition_by), "left")
+        .where((version == floor) | (added & (floor.isNull() | (version > floor))))
+        .drop(VERSION, "_floor")
+    )

@@ -24,7 +24,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from meterflow.functions.periods import hour_of
 from meterflow.plans.devices import READINGS, STORED_SCHEMA, store_batch
 from meterflow.sources import schemas
-from meterflow.sources.store import publish, read_table
+from meterflow.sources.store import publish, read_current
 
 HOURLY = "device_hourly"
 
@@ -70,7 +70,7 @@ def _merge_hours(spark: SparkSession, store: str):
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         changed = changed.withColumn("month", F.trunc("period", "month"))
-        existing = read_table(spark, path, HOURLY_SCHEMA)
+        existing = read_current(spark, path, HOURLY_SCHEMA, ("month",))
         if existing is not None:
             months = changed.select("month").distinct()
             kept = (
@@ -78,9 +78,7 @@ def _merge_hours(spark: SparkSession, store: str):
                 .join(changed.select("contract", "period"), ["contract", "period"], "left_anti")
             )
             changed = kept.unionByName(changed.select(*kept.columns))
-        # The merged rows are saved before the months they came from are
-        # replaced, since a table cannot be overwritten while it is read.
-        publish(changed.checkpoint(eager=True), path, ("month",))
+        publish(changed, path, ("month",))
 
     return merge
 
@@ -101,7 +99,7 @@ def hourly_device_means(spark: SparkSession, store: str, checkpoint: str,
 
 def hourly_means(spark: SparkSession, store: str) -> DataFrame:
     """contract, period, value of the hourly table kept by ``hourly_device_means``."""
-    table = read_table(spark, os.path.join(store, HOURLY), HOURLY_SCHEMA)
+    table = read_current(spark, os.path.join(store, HOURLY), HOURLY_SCHEMA, ("month",))
     if table is None:
         table = spark.createDataFrame([], HOURLY_SCHEMA)
     return table.select("contract", "period", (F.col("kwh_sum") / F.col("n")).alias("value"))
