@@ -57,7 +57,7 @@ def email_series(resolved: DataFrame, rollup: DataFrame) -> DataFrame:
     return with_position(rows, "email").select("email", "contract", "pos", "period", "value")
 
 
-# Reference SQL (DuckDB).
+# The same result in SQL (DuckDB).
 CONTRACT_FOR_EMAIL_SQL = """
 WITH emails AS (SELECT DISTINCT email FROM device_messages WHERE email IS NOT NULL),
 persons AS (SELECT _p.email AS email, count(*) AS n, min(_uri) AS consumer FROM consumer_docs

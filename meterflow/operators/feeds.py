@@ -202,7 +202,7 @@ def map_records(rows: DataFrame, mapper: Callable[[], Column]) -> DataFrame:
     return rows.select(F.explode(mapper()).alias("_record")).select("_record.*")
 
 
-# Reference SQL (DuckDB). The id hash is restated over code points split into
+# The same result in SQL (DuckDB). The id hash is restated over code points split into
 # UTF-16 units, independently of the hex-based column expression above.
 def _hash_sql(text: str) -> str:
     return f"""(CASE WHEN coalesce({text}, '') = '' THEN '0' ELSE CAST(

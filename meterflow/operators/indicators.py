@@ -73,7 +73,7 @@ def monthly_trend(month_totals: DataFrame) -> DataFrame:
 
 
 def monthly_trend_same_year(month_totals: DataFrame) -> DataFrame:
-    """Historic trend: the previous month is looked up only in the same year and
+    """Same-year trend: the previous month is looked up only in the same year and
     counts as 0 when absent (so January always compares with 0)."""
     rows = _last_two(month_totals)
     same_year_adjacent = (
@@ -166,7 +166,7 @@ def contract_overview(day_avgs: DataFrame, day_totals: DataFrame,
     )
 
 
-# Reference SQL (DuckDB), one statement per indicator.
+# The same result in SQL (DuckDB), one statement per indicator.
 _MONTH_TOTALS = "(SELECT contract, period, value FROM month_totals)"
 
 _TREND_SQL = f"""WITH {ROLLUP_CTES_SQL},

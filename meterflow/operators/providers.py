@@ -33,7 +33,7 @@ def provider_month_totals(month_totals: DataFrame, contract_docs: DataFrame) ->
     )
 
 
-# Reference SQL (DuckDB).
+# The same result in SQL (DuckDB).
 PROVIDER_MONTH_TOTALS_SQL = f"""WITH {ROLLUP_CTES_SQL}
 SELECT k._p.provider AS provider, m.period, count(*) AS n_contracts, sum(m.value) AS total,
        avg(m.value) AS mean_per_contract

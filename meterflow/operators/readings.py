@@ -95,8 +95,8 @@ def contracts_without_readings(typed: DataFrame, contract_docs: DataFrame) -> Da
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names),
-# stating the same results independently of the Spark plans above.
+# The same results stated in SQL for DuckDB (tables registered as views under
+# their names), written independently of the Spark plans above.
 MEASURE_TEXT_SQL = r"regexp_replace(_p.global_kwh, '^\s+|\s+$', '', 'g')"
 MEASURE_VALUE_SQL = f"TRY_CAST({MEASURE_TEXT_SQL} AS DOUBLE)"
 MEASURE_OK_SQL = (

@@ -153,7 +153,7 @@ def all_rollups(typed: DataFrame) -> DataFrame:
     return result
 
 
-# Reference SQL (DuckDB). Each level is written from its own definition:
+# The same result in SQL (DuckDB). Each level is written from its own definition:
 # day means straight from the readings, day totals from hourly means, and so on.
 ROLLUP_CTES_SQL = f"""
 typed AS ({TYPED_READINGS_SQL}),

@@ -129,7 +129,7 @@ def contract_year_report(month_totals: DataFrame, unit: str = SUM_UNIT) -> DataF
     )
 
 
-# Reference SQL (DuckDB) for the default series: daily totals for contracts.
+# The same result in SQL (DuckDB) for the default series: daily totals for contracts.
 CONTRACT_SERIES_SUM_DAY_SQL = f"""WITH {ROLLUP_CTES_SQL}
 SELECT contract, row_number() OVER (PARTITION BY contract ORDER BY period) AS pos, period, value
 FROM day_totals"""

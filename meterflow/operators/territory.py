@@ -3,7 +3,7 @@
 A consumer belongs to a city when the last segment of its address area URI
 equals the city name exactly and the last segment of its country URI is
 ``FR``. A contract belongs to the city of its consumer, so it counts in at
-most one city. The substring variant reproduces the historic matching where
+most one city. The substring variant keeps the looser matching where
 the name may appear anywhere in the URI (so ``Varenne`` also takes
 ``Varennes-la-Forêt``).
 
@@ -233,7 +233,7 @@ def approx_city_month_quantiles(month_totals: DataFrame, contracts: DataFrame,
     )
 
 
-# Reference SQL (DuckDB). The single-city statements take the listed city
+# The same result in SQL (DuckDB). The single-city statements take the listed city
 # with the most contracts (ties: smallest name), as the jobs do by default.
 
 _LAST = "regexp_extract({0}, '[^/]*$')"

@@ -78,7 +78,7 @@ def import_dataset(spark: SparkSession, consumer_rows: DataFrame, contract_rows:
     return spark.createDataFrame(rows, SUMMARY_SCHEMA)
 
 
-# Reference SQL (DuckDB) of the merged tables when the target starts empty,
+# The same result in SQL (DuckDB) of the merged tables when the target starts empty,
 # and of the import summary.
 MERGE_CONSUMERS_SQL = f"""WITH b AS ({feeds.BUILD_CONSUMERS_SQL})
 SELECT consumer_id, row_pos, email, first_name, last_name, display_name, street, post_code, city_id, country_id

@@ -1,4 +1,4 @@
-"""City, indicator and series queries agree with their reference SQL."""
+"""City, indicator and series queries agree with SQL statements of the same results."""
 
 from __future__ import annotations
 

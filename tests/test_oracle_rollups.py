@@ -1,4 +1,4 @@
-"""Readings and contract rollups agree with their reference SQL on the small
+"""Readings and contract rollups agree with SQL statements of the same results on the small
 dataset and on the copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
