@@ -13,15 +13,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC calendars, adaptive execution with skew
-# splitting, and dynamic partition overwrite so a refresh only replaces the
-# partitions it writes.
+# Settings every job relies on: UTC calendars, adaptive execution that
+# coalesces small shuffle partitions and splits skewed join partitions, and
+# microsecond timestamps in the Parquet files the store writes.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
