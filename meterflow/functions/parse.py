@@ -39,11 +39,21 @@ def is_decimal_text(text: Column | str) -> Column:
     return F.coalesce(stripped(text).rlike(DECIMAL_PATTERN), F.lit(False))
 
 
-def decimal_value(text: Column | str) -> Column:
-    """The finite double the text denotes, or null when it is not valid."""
+def is_valid_measure(text: Column | str) -> Column:
+    """True when the text is a decimal number whose value is finite."""
     value = stripped(text).try_cast("double")
     finite = value.isNotNull() & ~F.isnan(value) & (F.abs(value) < F.lit(_INFINITY))
-    return F.when(is_decimal_text(text) & finite, value)
+    return is_decimal_text(text) & finite
+
+
+def measure_value(text: Column | str) -> Column:
+    """The double of a text already known to be a valid measure."""
+    return stripped(text).try_cast("double")
+
+
+def decimal_value(text: Column | str) -> Column:
+    """The finite double the text denotes, or null when it is not valid."""
+    return F.when(is_valid_measure(text), measure_value(text))
 
 
 def feed_instant(text: Column | str) -> Column:

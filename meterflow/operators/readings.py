@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.functions.parse import decimal_value
+from meterflow.functions.parse import decimal_value, is_valid_measure, measure_value
 from meterflow.sources.documents import contract_fields, reading_fields
 
 
@@ -29,15 +29,16 @@ def typed_readings(reading_docs: DataFrame) -> DataFrame:
     """contract, ts, kwh of every valid reading document.
 
     The null checks are stated as plain predicates on the nested fields so
-    that Parquet can use them at the scan.
+    that Parquet can use them at the scan. The measure is validated in the
+    filter and only converted in the projection, so the validation runs once
+    per row.
     """
-    present = reading_docs.where(F.col("_p.contract").isNotNull() & F.col("_p.date").isNotNull())
-    return (
-        reading_fields(present)
-        .withColumn("kwh", decimal_value("raw"))
-        .where(F.col("kwh").isNotNull())
-        .select("contract", "ts", "kwh")
+    valid = reading_docs.where(
+        F.col("_p.contract").isNotNull()
+        & F.col("_p.date").isNotNull()
+        & is_valid_measure(F.col("_p.global_kwh"))
     )
+    return reading_fields(valid).select("contract", "ts", measure_value("raw").alias("kwh"))
 
 
 def rejected_readings(reading_docs: DataFrame) -> DataFrame:
