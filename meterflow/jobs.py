@@ -35,10 +35,6 @@ def _typed(t: Tables) -> DataFrame:
     return readings.typed_readings(t.reading_docs)
 
 
-def _contract_level(frame: DataFrame) -> DataFrame:
-    return frame.select("contract", "period", "value")
-
-
 # ---------------------------------------------------------------- readings
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:

@@ -124,28 +124,22 @@ def contract_rollup(typed: DataFrame, metric: str, grain: str) -> DataFrame:
     return sum_year(sum_month(day_totals))
 
 
-def all_rollups(typed: DataFrame) -> DataFrame:
-    """All six contract rollups as (metric, grain, contract, period, value).
-
-    Shares one daily frame and one monthly frame; every branch descends from
-    the same hourly exchange, which Spark reuses rather than recomputes.
-    """
-    days = daily(typed)
+def levels_from_daily(days: DataFrame) -> DataFrame:
+    """All six contract rollups as (metric, grain, contract, period, value),
+    from a daily frame (``daily``'s output, typically a saved copy)."""
+    day_avgs = _level(days, "avg_value")
     day_totals = _level(days, "sum_value")
     months = monthly(day_totals)
     month_avgs = _level(months, "avg_value")
     month_totals = _level(months, "sum_value")
-    parts = {
-        ("avg", "day"): _level(days, "avg_value"),
-        ("sum", "day"): day_totals,
-        ("avg", "month"): month_avgs,
-        ("sum", "month"): month_totals,
-        ("avg", "year"): avg_year(month_avgs),
-        ("sum", "year"): sum_year(month_totals),
-    }
+    parts = [
+        ("avg", "day", day_avgs), ("sum", "day", day_totals),
+        ("avg", "month", month_avgs), ("sum", "month", month_totals),
+        ("avg", "year", avg_year(month_avgs)), ("sum", "year", sum_year(month_totals)),
+    ]
     frames = [
         frame.select(F.lit(metric).alias("metric"), F.lit(grain).alias("grain"), "contract", "period", "value")
-        for (metric, grain), frame in parts.items()
+        for metric, grain, frame in parts
     ]
     result = frames[0]
     for frame in frames[1:]:

@@ -44,11 +44,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         return None
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    table = read_table(spark, path, schema)
-    return table if table is not None else spark.createDataFrame([], schema)
-
-
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> int:
     observation = Observation()
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
