@@ -537,3 +537,7 @@ def provider_month_totals(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     month_totals = rollups.contract_rollup(_typed(t), "sum", "month")
     return providers.provider_month_totals(month_totals, t.contract_docs)
+
+
+def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.reading_gaps(rollups.sum_day(_typed(_tables(spark, root))))

@@ -228,3 +228,28 @@ SELECT t.contract, t.last_month, t.last_total, t.previous_total, t.change_ratio,
        l.period AS latest_day, l.value AS latest_day_avg, a.value AS latest_month_avg
 FROM t LEFT JOIN d ON d.contract = t.contract LEFT JOIN m ON m.contract = t.contract
 LEFT JOIN l ON l.contract = t.contract LEFT JOIN a ON a.contract = t.contract AND a.period = t.last_month"""
+
+
+def reading_gaps(day_rows: DataFrame) -> DataFrame:
+    """contract, gap_start, gap_end, missing_days: runs of days without data.
+
+    Only gaps inside each contract's own span count (between two days that
+    have rows). Computed with one window per contract over daily rows.
+    """
+    previous = F.lag("period").over(_by_contract().orderBy("period"))
+    return (
+        day_rows.select("contract", "period", previous.alias("_previous"))
+        .where(F.datediff("period", "_previous") > 1)
+        .select(
+            "contract",
+            F.date_add("_previous", 1).alias("gap_start"),
+            F.date_sub("period", 1).alias("gap_end"),
+            (F.datediff("period", "_previous") - 1).cast("long").alias("missing_days"),
+        )
+    )
+
+
+READING_GAPS_SQL = f"""WITH {ROLLUP_CTES_SQL},
+d AS (SELECT contract, period, lag(period) OVER (PARTITION BY contract ORDER BY period) AS prev FROM day_totals)
+SELECT contract, prev + 1 AS gap_start, period - 1 AS gap_end, CAST(period - prev - 1 AS BIGINT) AS missing_days
+FROM d WHERE period - prev > 1"""

@@ -217,3 +217,11 @@ def test_year_total_equals_sum_of_month_totals(spark, small_root):
     years = rollups.contract_rollup(typed, "sum", "year").select("contract", F.year("period").alias("y"), "value")
     bad = by_year.join(years, ["contract", "y"]).where(F.abs(F.col("s") - F.col("value")) > 1e-9)
     assert bad.count() == 0
+
+
+def test_reading_gaps_inside_each_span(cascade):
+    gaps = sorted(tuple(r) for r in indicators.reading_gaps(rollups.sum_day(cascade)).collect())
+    assert ("a", dt.date(2024, 1, 3), dt.date(2024, 1, 31), 29) in gaps
+    assert ("b", dt.date(2023, 12, 16), dt.date(2023, 12, 31), 16) in gaps
+    assert ("b", dt.date(2024, 1, 2), dt.date(2024, 1, 2), 1) in gaps
+    assert not [g for g in gaps if g[0] == "c"]

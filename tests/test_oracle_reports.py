@@ -39,6 +39,7 @@ CASES = {
     "first_rows": (jobs.first_rows, S.FIRST_ROWS_SUM_DAY_SQL),
     "contract_year_report": (jobs.contract_year_report, S.CONTRACT_YEAR_REPORT_SQL),
     "provider_month_totals": (jobs.provider_month_totals, V.PROVIDER_MONTH_TOTALS_SQL),
+    "reading_gaps": (jobs.reading_gaps, I.READING_GAPS_SQL),
 }
 
 
