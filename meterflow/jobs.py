@@ -423,8 +423,11 @@ def contract_for_email(spark: SparkSession, root: str) -> DataFrame:
 
 def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
     t = _tables(spark, root)
-    resolved = accounts.contract_for_email(t.device_messages.select("email"), t.consumer_docs, t.contract_docs)
-    return accounts.email_series(resolved, rollups.contract_rollup(_typed(t), metric, grain))
+    resolved = materialize(spark, accounts.contract_for_email(
+        t.device_messages.select("email"), t.consumer_docs, t.contract_docs))
+    wanted = accounts.resolved_contracts(resolved).select("contract").distinct()
+    own = _typed(t).join(wanted, "contract", "left_semi")
+    return accounts.email_series(resolved, rollups.contract_rollup(own, metric, grain))
 
 
 # ---------------------------------------------------------------- store plans

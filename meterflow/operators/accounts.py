@@ -50,9 +50,18 @@ def contract_for_email(emails: DataFrame, consumer_docs: DataFrame, contract_doc
     )
 
 
+def resolved_contracts(resolved: DataFrame) -> DataFrame:
+    """email, contract of the e-mails that resolve to exactly one contract."""
+    return resolved.where(F.col("status") == "ok").select("email", "contract")
+
+
 def email_series(resolved: DataFrame, rollup: DataFrame) -> DataFrame:
-    """email, contract, pos, period, value: the rollup rows of each resolved e-mail."""
-    ok = resolved.where(F.col("status") == "ok").select("email", "contract")
+    """email, contract, pos, period, value: the rollup rows of each resolved e-mail.
+
+    For large inputs, compute ``rollup`` from readings already restricted to
+    ``resolved_contracts`` (a semi-join), so only those contracts' cascades run.
+    """
+    ok = resolved_contracts(resolved)
     rows = rollup.join(ok, "contract")
     return with_position(rows, "email").select("email", "contract", "pos", "period", "value")
 
