@@ -38,23 +38,28 @@ def _typed(t: Tables) -> DataFrame:
 # ---------------------------------------------------------------- readings
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings (contract, ts, kwh) of the reading documents: the input of every rollup."""
     return _typed(_tables(spark, root))
 
 
 def rejected_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Reading documents that cannot be typed, with the first failing check as reason."""
     return readings.rejected_readings(_tables(spark, root).reading_docs)
 
 
 def duplicate_reading_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Reading ids delivered more than once, and whether their copies disagree."""
     return readings.duplicate_reading_ids(_tables(spark, root).reading_docs)
 
 
 def orphan_stored_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Valid readings whose contract URI names no stored contract, per URI."""
     t = _tables(spark, root)
     return readings.orphan_stored_readings(_typed(t), t.contract_docs)
 
 
 def contracts_without_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored contracts that never received a valid reading."""
     t = _tables(spark, root)
     return readings.contracts_without_readings(_typed(t), t.contract_docs)
 
@@ -62,49 +67,60 @@ def contracts_without_readings(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- contract rollups
 
 def contract_avg_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Mean reading per contract and clock hour."""
     return rollups.avg_hour(_typed(_tables(spark, root)))
 
 
 def contract_rollup(spark: SparkSession, root: str, metric: str, grain: str) -> DataFrame:
+    """One of the six contract rollups (avg or sum by day, month or year)."""
     return rollups.contract_rollup(_typed(_tables(spark, root)), metric, grain)
 
 
 def contract_avg_day(spark: SparkSession, root: str) -> DataFrame:
+    """Mean of each day's raw readings per contract."""
     return contract_rollup(spark, root, "avg", "day")
 
 
 def contract_sum_day(spark: SparkSession, root: str) -> DataFrame:
+    """Daily total per contract: the sum of the day's hourly means."""
     return contract_rollup(spark, root, "sum", "day")
 
 
 def contract_avg_month(spark: SparkSession, root: str) -> DataFrame:
+    """Mean daily total per contract and month, over the days with data."""
     return contract_rollup(spark, root, "avg", "month")
 
 
 def contract_sum_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly total per contract."""
     return contract_rollup(spark, root, "sum", "month")
 
 
 def contract_avg_year(spark: SparkSession, root: str) -> DataFrame:
+    """Unweighted mean of each contract's monthly means per year."""
     return contract_rollup(spark, root, "avg", "year")
 
 
 def contract_sum_year(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly total per contract."""
     return contract_rollup(spark, root, "sum", "year")
 
 
 # ---------------------------------------------------------------- cities
 
 def municipalities(spark: SparkSession, root: str) -> DataFrame:
+    """French municipalities with their first listed name."""
     return territory.municipalities(_tables(spark, root).areas)
 
 
 def list_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Names of municipalities where some consumer holds a contract."""
     t = _tables(spark, root)
     return territory.list_cities(t.areas, t.consumer_docs, t.contract_docs)
 
 
 def contract_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored contract with its consumer, customer key, city and country."""
     t = _tables(spark, root)
     return territory.contract_cities(t.contract_docs, t.consumer_docs)
 
@@ -131,11 +147,13 @@ def _city(spark: SparkSession, root: str, city: str | None) -> str:
 
 
 def city_contracts(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """Contracts of one city (default: the listed city with the most contracts)."""
     t = _tables(spark, root)
     return territory.city_contracts(t.contract_docs, t.consumer_docs, _city(spark, root, city))
 
 
 def city_avg(spark: SparkSession, root: str, grain: str, city: str | None = None) -> DataFrame:
+    """Mean contract total of one city at a grain, over the contracts that reported."""
     t = _tables(spark, root)
     name = _city(spark, root, city)
     contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, name)
@@ -143,18 +161,22 @@ def city_avg(spark: SparkSession, root: str, grain: str, city: str | None = None
 
 
 def city_avg_day(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """Mean daily total across one city's reporting contracts."""
     return city_avg(spark, root, "day", city)
 
 
 def city_avg_month(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """Mean monthly total across one city's reporting contracts."""
     return city_avg(spark, root, "month", city)
 
 
 def city_avg_year(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """Mean yearly total across one city's reporting contracts."""
     return city_avg(spark, root, "year", city)
 
 
 def city_avg_day_substring(spark: SparkSession, root: str, city: str | None = None) -> DataFrame:
+    """Daily city mean with the looser substring matching of city and country."""
     t = _tables(spark, root)
     name = _city(spark, root, city)
     contracts = territory.city_contracts_substring(t.contract_docs, t.consumer_docs, name)
@@ -181,11 +203,13 @@ def _saved_listed(spark: SparkSession, t: Tables) -> DataFrame:
 
 
 def all_city_averages(spark: SparkSession, root: str) -> DataFrame:
+    """Daily, monthly and yearly means of every listed city, from one scan of the readings."""
     t = _tables(spark, root)
     return territory.all_city_averages(_day_totals(_saved_days(spark, t)), _saved_listed(spark, t))
 
 
 def city_series(spark: SparkSession, root: str, grain: str = "day") -> DataFrame:
+    """Every listed city's mean series at one grain, numbered in date order."""
     t = _tables(spark, root)
     day_totals = rollups.sum_day(_typed(t))
     rows = territory.all_city_averages(day_totals, _listed(t)).where(F.col("grain") == grain)
@@ -193,6 +217,7 @@ def city_series(spark: SparkSession, root: str, grain: str = "day") -> DataFrame
 
 
 def city_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Per listed city: contract count and its latest day, month and year means."""
     t = _tables(spark, root)
     listed = _saved_listed(spark, t)
     cities = territory.list_cities(t.areas, t.consumer_docs, t.contract_docs)
@@ -201,17 +226,20 @@ def city_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_city_day_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contracts reporting per city and day, for coverage monitoring."""
     t = _tables(spark, root)
     return territory.approx_city_day_contracts(_typed(t), _listed(t))
 
 
 def approx_city_month_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of contract monthly totals per city and month."""
     t = _tables(spark, root)
     month_totals = rollups.contract_rollup(_typed(t), "sum", "month")
     return territory.approx_city_month_quantiles(month_totals, _listed(t))
 
 
 def available_years(spark: SparkSession, root: str) -> DataFrame:
+    """Years with data per contract and per listed city, for year selectors."""
     t = _tables(spark, root)
     day_totals = _day_totals(_saved_days(spark, t))
     contract_years = series.available_years(day_totals, "contract")
@@ -226,6 +254,7 @@ def available_years(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- indicators
 
 def latest_period_rows(spark: SparkSession, root: str, unit: str = "month") -> DataFrame:
+    """Each contract's daily totals in its own latest month (or year)."""
     return indicators.latest_period_rows(rollups.sum_day(_typed(_tables(spark, root))), unit)
 
 
@@ -234,26 +263,32 @@ def _month_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Latest monthly total against the previous calendar month, per contract."""
     return indicators.monthly_trend(_month_totals(spark, root))
 
 
 def monthly_trend_same_year(spark: SparkSession, root: str) -> DataFrame:
+    """Trend with the previous month looked up only within the same year (missing = 0)."""
     return indicators.monthly_trend_same_year(_month_totals(spark, root))
 
 
 def peak_day(spark: SparkSession, root: str) -> DataFrame:
+    """Day with the largest total in each contract's latest month."""
     return indicators.peak_day(rollups.sum_day(_typed(_tables(spark, root))))
 
 
 def peak_month(spark: SparkSession, root: str) -> DataFrame:
+    """Month with the largest total in each contract's latest year."""
     return indicators.peak_month(_month_totals(spark, root))
 
 
 def latest_daily_average(spark: SparkSession, root: str) -> DataFrame:
+    """Mean raw reading of each contract's last observed day."""
     return indicators.latest_daily_average(rollups.avg_day(_typed(_tables(spark, root))))
 
 
 def contract_overview(spark: SparkSession, root: str) -> DataFrame:
+    """All dashboard indicators of every contract, from one scan of the readings."""
     days = _saved_days(spark, _tables(spark, root))
     day_avgs = days.select("contract", "period", F.col("avg_value").alias("value"))
     day_totals = days.select("contract", "period", F.col("sum_value").alias("value"))
@@ -266,17 +301,20 @@ def contract_overview(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- series
 
 def contract_series(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
+    """Every contract's series for one metric and grain, numbered in date order."""
     rows = contract_rollup(spark, root, metric, grain)
     return series.with_position(rows, "contract").select("contract", "pos", "period", "value")
 
 
 def series_for_year(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day",
                     year: int | None = None) -> DataFrame:
+    """Each contract's series within one year, by default its first year with data."""
     return series.series_for_year(contract_rollup(spark, root, metric, grain), grain, year)
 
 
 def labelled_series(spark: SparkSession, root: str, scope: str = "contract", metric: str = "sum",
                     grain: str = "month") -> DataFrame:
+    """Report rows with period label, unit and display text next to the value."""
     if scope == "city":
         if metric != "avg":
             raise ValueError("city series exist for metric 'avg' only")
@@ -287,15 +325,18 @@ def labelled_series(spark: SparkSession, root: str, scope: str = "contract", met
 
 
 def series_pages(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
+    """Chart pages of 7 days or 6 months per contract and year, with range and maximum."""
     return series.series_pages(contract_rollup(spark, root, metric, grain), grain)
 
 
 def first_rows(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day",
                n: int = 10) -> DataFrame:
+    """Preview: the first n rows of a contract rollup in key order."""
     return series.first_rows(contract_rollup(spark, root, metric, grain), n)
 
 
 def contract_year_report(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled, paged monthly totals of each contract's latest year with shares."""
     return series.contract_year_report(_month_totals(spark, root))
 
 
@@ -306,38 +347,46 @@ def _contracts_built(t: Tables) -> DataFrame:
 
 
 def build_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer records built from raw consumer lines (hashed ids, composite city ids)."""
     return feeds.build_consumers(_tables(spark, root).consumer_rows)
 
 
 def build_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Contract records built from raw contract lines (provider, consumer, contract ids)."""
     return _contracts_built(_tables(spark, root))
 
 
 def resolve_feed_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """The contract of each raw reading line, the last contract line per key winning."""
     t = _tables(spark, root)
     return feeds.resolve_feed_contracts(t.consumption_rows, t.contract_rows)
 
 
 def build_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Typed readings of the resolved raw reading lines."""
     t = _tables(spark, root)
     return feeds.build_readings(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
 
 
 def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved raw reading lines with an unreadable time or value."""
     t = _tables(spark, root)
     return feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
 
 
 def orphan_feed_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Raw reading keys that match no contract line, with line counts."""
     t = _tables(spark, root)
     return feeds.orphan_feed_keys(t.consumption_rows, t.contract_rows)
 
 
 def id_hash_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer ids shared by different e-mails."""
     return feeds.id_hash_collisions(feeds.build_consumers(_tables(spark, root).consumer_rows))
 
 
 def capped_feed(spark: SparkSession, root: str, n: int = 1_000_000) -> DataFrame:
+    """The first n raw reading lines by position (the import cap)."""
     return feeds.capped_feed(_tables(spark, root).consumption_rows, n)
 
 
@@ -391,37 +440,44 @@ def map_records(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- device messages
 
 def extract_device_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed line mapped to store records; unreadable reading lines map to none."""
     return devices.extract_device_readings(_tables(spark, root).device_messages)
 
 
 def resolve_device_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Customer key and consumption text of each device consumption message."""
     t = _tables(spark, root)
     return devices.resolve_device_contracts(devices.extract_device_readings(t.device_messages), t.contract_docs)
 
 
 def orphan_device_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The stored contract of each device message (smallest contract URI per key)."""
     t = _tables(spark, root)
     return devices.orphan_device_keys(devices.extract_device_readings(t.device_messages), t.contract_docs)
 
 
 def rejected_device_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Device message keys that match no stored contract, with message counts."""
     t = _tables(spark, root)
     resolved = devices.resolved_messages(devices.extract_device_readings(t.device_messages), t.contract_docs)
     return devices.rejected_device_messages(resolved)
 
 
 def approx_device_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved device messages with an unreadable time or value."""
     return devices.approx_device_keys_per_day(devices.extract_device_readings(_tables(spark, root).device_messages))
 
 
 # ---------------------------------------------------------------- accounts
 
 def contract_for_email(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct customer keys sending consumption per day."""
     t = _tables(spark, root)
     return accounts.contract_for_email(t.device_messages.select("email"), t.consumer_docs, t.contract_docs)
 
 
 def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
+    """Each log-in e-mail resolved to one contract, or the reason it is not."""
     t = _tables(spark, root)
     resolved = materialize(spark, accounts.contract_for_email(
         t.device_messages.select("email"), t.consumer_docs, t.contract_docs))
@@ -434,6 +490,7 @@ def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str
 
 def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str = "year",
                 by: str = "city", city: str | None = None) -> DataFrame:
+    """The series of every e-mail that resolves to one contract."""
     t = _tables(spark, root)
     contracts = None
     if by == "city":
@@ -443,6 +500,7 @@ def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str
 
 
 def merge_consumers(spark: SparkSession, root: str) -> DataFrame:
+    """One consumption result through all its levels (default: yearly mean of the busiest city)."""
     t = _tables(spark, root)
     store = run_folder(spark, "merge-consumers")
     imports.merge_consumers(spark, t.consumer_rows, store)
@@ -452,6 +510,7 @@ def merge_consumers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_contracts(spark: SparkSession, root: str) -> DataFrame:
+    """Consumer table after an insert-if-absent merge of the consumer feed into an empty store."""
     t = _tables(spark, root)
     store = run_folder(spark, "merge-contracts")
     imports.merge_contracts(spark, t.contract_rows, store)
@@ -460,12 +519,14 @@ def merge_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_dataset(spark: SparkSession, root: str) -> DataFrame:
+    """Contract table after an insert-if-absent merge of the contract feed into an empty store."""
     t = _tables(spark, root)
     store = run_folder(spark, "import")
     return imports.import_dataset(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store)
 
 
 def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Load the three raw feeds into a fresh store and summarise what was read, written and set aside."""
     t = _tables(spark, root)
     store = run_folder(spark, "refresh")
     return refresh.refresh_rollups(spark, t.reading_docs, _listed(t), store)
@@ -473,6 +534,7 @@ def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 def city_series_or_compute(spark: SparkSession, root: str, city: str | None = None,
                            grain: str = "day") -> DataFrame:
+    """Full rebuild of all contract rollups and city series in a fresh store; returns what is stored."""
     t = _tables(spark, root)
     name = _city(spark, root, city)
     contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, name)
@@ -481,6 +543,7 @@ def city_series_or_compute(spark: SparkSession, root: str, city: str | None = No
 
 
 def pull_new_device_rows(spark: SparkSession, root: str) -> DataFrame:
+    """One city's series served from the store, computed and stored first when absent."""
     t = _tables(spark, root)
     store = run_folder(spark, "device-pull")
     device_pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
@@ -488,6 +551,7 @@ def pull_new_device_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pull_device_rows_since(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
+    """Device readings stored by incremental pulls (a second pull finds nothing new)."""
     t = _tables(spark, root)
     if since is None:
         since = dt.datetime(2023, 1, 1)
@@ -506,6 +570,7 @@ def _stream_source(t: Tables, name: str) -> tuple[str, str | None]:
 
 
 def ingest_device_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Device readings stored by a pull restricted to messages at or after an instant."""
     t = _tables(spark, root)
     run = run_folder(spark, "device-stream")
     store = os.path.join(run, "store")
@@ -517,6 +582,7 @@ def ingest_device_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Device readings stored by the ingestion stream run over the device messages."""
     t = _tables(spark, root)
     run = run_folder(spark, "device-hourly")
     store = os.path.join(run, "store")
@@ -537,10 +603,12 @@ def listed_city_contracts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- providers
 
 def provider_month_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly mean per contract kept live by the stream over the stored device readings."""
     t = _tables(spark, root)
     month_totals = rollups.contract_rollup(_typed(t), "sum", "month")
     return providers.provider_month_totals(month_totals, t.contract_docs)
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly consumption per energy provider."""
     return indicators.reading_gaps(rollups.sum_day(_typed(_tables(spark, root))))
