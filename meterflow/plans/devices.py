@@ -122,7 +122,10 @@ def pull_device_rows_since(spark: SparkSession, device_rows: DataFrame, contract
     """Load the device rows whose valid time is at or after ``since`` (UTC).
 
     Older rows are not loaded however late they arrive. A rerun adds nothing.
+    A naive ``since`` is read as UTC, whatever the local zone of the caller.
     """
-    recent = device_rows.where(device_instant("ts") >= F.lit(since).cast("timestamp"))
+    if since.tzinfo is None:
+        since = since.replace(tzinfo=dt.timezone.utc)
+    recent = device_rows.where(device_instant("ts") >= F.lit(since))
     store_batch(spark, recent, contract_docs, store, f"since-{since.isoformat()}")
     return stored_readings(spark, store)

@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import time
 
 TABLES = (
     "areas", "consumer_docs", "contract_docs", "reading_docs", "device_messages",
@@ -18,7 +19,9 @@ def data_dir(scale: str = "sf0.001") -> str:
 
 
 def make_session():
-    os.environ.setdefault("TZ", "UTC")
+    # Python turns Spark timestamps into local datetimes; pin the local zone.
+    os.environ["TZ"] = "UTC"
+    time.tzset()
     from meterflow.session import build_session
 
     session = build_session(
