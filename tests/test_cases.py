@@ -225,3 +225,19 @@ def test_reading_gaps_inside_each_span(cascade):
     assert ("b", dt.date(2023, 12, 16), dt.date(2023, 12, 31), 16) in gaps
     assert ("b", dt.date(2024, 1, 2), dt.date(2024, 1, 2), 1) in gaps
     assert not [g for g in gaps if g[0] == "c"]
+
+
+@pytest.mark.parametrize("day, expected_hours", [(dt.date(2013, 3, 31), 23), (dt.date(2013, 10, 27), 25)])
+def test_calendar_follows_the_session_zone(spark, day, expected_hours):
+    utc = dt.timezone.utc
+    start = dt.datetime(day.year, day.month, day.day, tzinfo=utc) - dt.timedelta(hours=3)
+    instants = [start + dt.timedelta(minutes=30 * i) for i in range(60)]
+    docs = spark.createDataFrame(
+        [(f"z/{i}", [], ("z", t, "1")) for i, t in enumerate(instants)], schemas.READING_DOCS)
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        hours = rollups.avg_hour(readings.typed_readings(docs))
+        n = hours.where(F.to_date("period") == F.lit(day)).count()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert n == expected_hours
