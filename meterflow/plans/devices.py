@@ -27,7 +27,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from meterflow.functions.parse import device_instant
 from meterflow.operators import devices
-from meterflow.sources.store import append_records, publish, read_table
+from meterflow.sources.store import append_records, publish, read_table, restrict_to_partitions
 
 READINGS = "device_readings"
 QUARANTINE = os.path.join("quarantine", "device_messages")
@@ -74,8 +74,7 @@ def _store_extracted(spark: SparkSession, extracted: DataFrame, contract_docs: D
     path = os.path.join(store, READINGS)
     existing = read_table(spark, path, STORED_SCHEMA)
     if existing is not None:
-        touched = candidates.select("month").distinct()
-        known = existing.join(touched, "month", "left_semi").select("month", "contract", "ts")
+        known = restrict_to_partitions(existing, candidates, ("month",)).select("month", "contract", "ts")
         candidates = candidates.join(known, ["month", "contract", "ts"], "left_anti")
     added = append_records(candidates.select("contract", "ts", "kwh", "msg_id", "month"), path, ("month",))
 

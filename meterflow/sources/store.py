@@ -100,6 +100,20 @@ def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
     return _publish_version(df, path, partition_by, ADD)
 
 
+def restrict_to_partitions(table: DataFrame, touched: DataFrame, parts: Sequence[str]) -> DataFrame:
+    """Rows of ``table`` in the partitions listed by ``touched`` (columns ``parts``).
+
+    The touched partition values are few (one per partition folder), so they
+    are collected and turned into ``isin`` filters on each partition column,
+    which prune folders at planning time; a semi-join then keeps exactly the
+    listed combinations.
+    """
+    keys = touched.select(*parts).distinct().collect()
+    for i, name in enumerate(parts):
+        table = table.where(F.col(name).isin(sorted({k[i] for k in keys}, key=str)))
+    return table.join(touched.select(*parts).distinct(), list(parts), "left_semi")
+
+
 def read_current(spark: SparkSession, path: str, schema: StructType,
                  partition_by: Sequence[str] = ()) -> DataFrame | None:
     """The current content of a versioned table, or None when nothing is recorded.

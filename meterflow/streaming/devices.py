@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 from meterflow.functions.periods import hour_of
 from meterflow.plans.devices import READINGS, STORED_SCHEMA, store_batch
 from meterflow.sources import schemas
-from meterflow.sources.store import publish, read_current
+from meterflow.sources.store import publish, read_current, restrict_to_partitions
 
 HOURLY = "device_hourly"
 
@@ -69,16 +70,21 @@ def _merge_hours(spark: SparkSession, store: str):
     path = os.path.join(store, HOURLY)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.withColumn("month", F.trunc("period", "month"))
-        existing = read_current(spark, path, HOURLY_SCHEMA, ("month",))
-        if existing is not None:
-            months = changed.select("month").distinct()
-            kept = (
-                existing.join(months, "month", "left_semi")
-                .join(changed.select("contract", "period"), ["contract", "period"], "left_anti")
-            )
-            changed = kept.unionByName(changed.select(*kept.columns))
-        publish(changed, path, ("month",))
+        # The batch is read more than once (touched months, keys, rows); keep
+        # it so the stateful aggregation behind it runs once per batch.
+        changed = changed.withColumn("month", F.trunc("period", "month")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            merged = changed
+            existing = read_current(spark, path, HOURLY_SCHEMA, ("month",))
+            if existing is not None:
+                kept = (
+                    restrict_to_partitions(existing, changed, ("month",))
+                    .join(changed.select("contract", "period"), ["contract", "period"], "left_anti")
+                )
+                merged = kept.unionByName(changed.select(*kept.columns))
+            publish(merged, path, ("month",))
+        finally:
+            changed.unpersist()
 
     return merge
 
