@@ -4,7 +4,8 @@ Store layout under ``store``:
 
 * ``consumers``, ``contracts``: merged with insert-if-absent (first line wins,
   never updated), keyed by ``consumer_id`` and ``contract_id``
-* ``readings``: typed reading lines, appended
+* ``readings``: typed reading lines, appended, partitioned by ``month`` (the
+  month of the reading) so that later reads of a date range prune folders
 * ``quarantine/feed_rows``: lines with an unreadable time or value
 * ``reports/orphan_feed_keys``: keys of lines with no contract
 
@@ -18,6 +19,7 @@ import os
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from meterflow.operators import feeds
@@ -61,7 +63,8 @@ def import_dataset(spark: SparkSession, consumer_rows: DataFrame, contract_rows:
 
     resolved = feeds.resolved_lines(consumption_rows, contract_rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        readings_written = append_records(feeds.build_readings(resolved), os.path.join(store, "readings"))
+        typed = feeds.build_readings(resolved).withColumn("month", F.trunc("ts", "month"))
+        readings_written = append_records(typed, os.path.join(store, "readings"), ("month",))
         rejected = append_records(feeds.rejected_feed_rows(resolved), os.path.join(store, "quarantine", "feed_rows"))
         orphans = feeds.orphan_feed_keys(consumption_rows, contract_rows)
         publish(orphans, os.path.join(store, "reports", "orphan_feed_keys"), (), full=True)
