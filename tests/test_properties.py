@@ -10,7 +10,6 @@ import math
 import random
 import re
 
-from pyspark.sql import functions as F
 
 from meterflow.functions.ids import string_hash_id
 from meterflow.functions.parse import decimal_value
