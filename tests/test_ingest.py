@@ -244,14 +244,28 @@ def test_approximate_counts_stay_within_bounds(spark, scale):
     root = data_dir(scale)
     approx = {(r["city"], r["period"]): r["reporting_contracts"]
               for r in jobs.approx_city_day_contracts(spark, root).collect()}
-    t = Tables(spark, root)
     listed = jobs.listed_city_contracts(spark, root)
     exact_df = (jobs.typed_readings(spark, root).select("contract", F.to_date("ts").alias("period")).distinct()
                 .join(listed, "contract").groupBy("city", "period").count())
     exact = {(r["city"], r["period"]): r["count"] for r in exact_df.collect()}
     assert approx.keys() == exact.keys()
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    assert t is not None
+
+
+def test_device_key_estimates_stay_within_bounds(spark):
+    from support import data_dir
+
+    from meterflow import jobs
+    from meterflow.functions.parse import device_instant
+
+    root = data_dir("sf0.01")
+    approx = {r["period"]: r["active_keys"] for r in jobs.approx_device_keys_per_day(spark, root).collect()}
+    extracted = jobs.extract_device_readings(spark, root).where(device_instant("ts").isNotNull())
+    exact_df = extracted.groupBy(F.to_date(device_instant("ts")).alias("period")).agg(
+        F.countDistinct("customer_key").alias("n"))
+    exact = {r["period"]: r["n"] for r in exact_df.collect()}
+    assert approx.keys() == exact.keys()
+    assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
 @pytest.mark.parametrize("n", [1, 2, 7, 100, 1999, 2000, 5000])
