@@ -50,19 +50,26 @@ def avg_hour(typed: DataFrame) -> DataFrame:
     )
 
 
-def daily(typed: DataFrame) -> DataFrame:
-    """contract, period, avg_value, sum_value per contract and day, in one pass.
+def daily_from_partials(hours: DataFrame) -> DataFrame:
+    """contract, period, avg_value, sum_value per contract and day, from hourly
+    (sum, count) partials.
 
     ``avg_value`` weighs every raw reading equally (sum of hourly sums over
-    sum of hourly counts); ``sum_value`` adds the hourly means.
+    sum of hourly counts); ``sum_value`` adds the hourly means. Partials are
+    exactly mergeable, so stored partials plus those of late readings give the
+    same days as a recomputation from all readings.
     """
-    hours = hourly_partials(typed).repartition("contract")
     return hours.groupBy("contract", day_of("period").alias("period")).agg(
         (F.sum("kwh_sum") / F.sum("n")).alias("avg_value"),
         F.sum(F.col("kwh_sum") / F.col("n")).alias("sum_value"),
     )
 
 
+def daily(typed: DataFrame) -> DataFrame:
+    """contract, period, avg_value, sum_value per contract and day, in one pass."""
+    return daily_from_partials(hourly_partials(typed).repartition("contract"))
+
+
 def _level(frame: DataFrame, column: str) -> DataFrame:
     return frame.select("contract", "period", F.col(column).alias("value"))
 
