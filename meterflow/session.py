@@ -25,13 +25,20 @@ SESSION_DEFAULTS = {
 }
 
 
+# Context settings, fixed when the session starts: let Spark remove the
+# checkpoint files a session saved once nothing refers to them any more.
+CONTEXT_DEFAULTS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
 def build_session(app_name: str = "meterflow", master: str | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**SESSION_DEFAULTS, **(extra or {})}.items():
+    for key, value in {**CONTEXT_DEFAULTS, **SESSION_DEFAULTS, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
 
