@@ -5,14 +5,18 @@ Store layout under ``store``:
 * ``device_readings``: contract, ts, kwh, msg_id, partitioned by ``month``
   (month of ts); one row per (contract, ts), the smallest msg_id winning
 * ``quarantine/device_messages``: resolved messages with an unreadable time
-  or value, partitioned by ``batch``
+  or value, with the ``batch`` that saw them
 * ``reports/orphan_device_keys``: customer_key, n_messages per ``batch``
+
+Both reports are versioned tables keyed by ``batch`` but stored flat: a
+replayed batch replaces its own rows, and ``compact_reports`` folds the many
+small per-batch versions of a long-running stream into one.
 * ``progress/device_pull``: the last msg_id each pull covered
 
 The source table is only read, never modified. Every step is idempotent: a
 batch processed twice adds no reading (candidates are anti-joined with the
 stored instants of the months they touch), and its side reports overwrite
-their own ``batch`` partition.
+their own ``batch`` rows.
 """
 
 from __future__ import annotations
@@ -27,7 +31,14 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from meterflow.functions.parse import device_instant
 from meterflow.operators import devices
-from meterflow.sources.store import append_records, publish, read_table, restrict_to_partitions
+from meterflow.sources.store import (
+    append_records,
+    compact,
+    publish,
+    read_current,
+    read_table,
+    restrict_to_partitions,
+)
 
 READINGS = "device_readings"
 QUARANTINE = os.path.join("quarantine", "device_messages")
@@ -79,13 +90,35 @@ def _store_extracted(spark: SparkSession, extracted: DataFrame, contract_docs: D
     added = append_records(candidates.select("contract", "ts", "kwh", "msg_id", "month"), path, ("month",))
 
     tag = F.lit(batch).alias("batch")
-    publish(devices.rejected_device_messages(resolved).select("*", tag),
-            os.path.join(store, QUARANTINE), ("batch",))
-    publish(devices.orphan_device_keys(extracted, contract_docs).select("*", tag),
-            os.path.join(store, ORPHANS), ("batch",))
+    publish(devices.rejected_device_messages(resolved).select("*", tag), os.path.join(store, QUARANTINE), ())
+    publish(devices.orphan_device_keys(extracted, contract_docs).select("*", tag), os.path.join(store, ORPHANS), ())
     return added
 
 
+QUARANTINE_SCHEMA = StructType([StructField("msg_id", LongType())] + [
+    StructField(name, StringType()) for name in ("contract", "ts_text", "consumption", "reason", "batch")])
+ORPHANS_SCHEMA = StructType([
+    StructField("customer_key", StringType()), StructField("n_messages", LongType()),
+    StructField("batch", StringType())])
+REPORT_KEYS = ("batch",)
+
+
+def quarantined_messages(spark: SparkSession, store: str) -> DataFrame | None:
+    """Current rows of the device-message quarantine."""
+    return read_current(spark, os.path.join(store, QUARANTINE), QUARANTINE_SCHEMA, (), REPORT_KEYS)
+
+
+def orphan_reports(spark: SparkSession, store: str) -> DataFrame | None:
+    """Current per-batch orphan key counts."""
+    return read_current(spark, os.path.join(store, ORPHANS), ORPHANS_SCHEMA, (), REPORT_KEYS)
+
+
+def compact_reports(spark: SparkSession, store: str) -> None:
+    """Fold the per-batch versions of both reports into one version each."""
+    compact(spark, os.path.join(store, QUARANTINE), QUARANTINE_SCHEMA, (), REPORT_KEYS)
+    compact(spark, os.path.join(store, ORPHANS), ORPHANS_SCHEMA, (), REPORT_KEYS)
+
+
 def _last_pulled(spark: SparkSession, store: str) -> int | None:
     progress = read_table(spark, os.path.join(store, PROGRESS))
     if progress is None:

@@ -115,13 +115,16 @@ def restrict_to_partitions(table: DataFrame, touched: DataFrame, parts: Sequence
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType,
-                 partition_by: Sequence[str] = ()) -> DataFrame | None:
+                 partition_by: Sequence[str] = (), keys: Sequence[str] | None = None) -> DataFrame | None:
     """The current content of a versioned table, or None when nothing is recorded.
 
-    ``schema`` lists the table's columns including ``partition_by``. The list
-    of recorded versions is small (one row per write); the latest version of
-    each partition is found from partition values alone.
+    ``schema`` lists the table's columns including ``partition_by`` (its
+    folder levels). ``keys`` are the columns a ``replace`` version is keyed
+    by; they default to the folder levels but may be plain columns, so a
+    table can be keyed finely while stored flat. The list of recorded
+    versions is small (one row per write).
     """
+    keys = tuple(partition_by if keys is None else keys)
     recorded = read_table(spark, os.path.join(path, VERSIONS))
     if recorded is None:
         return None
@@ -134,15 +137,28 @@ def read_current(spark: SparkSession, path: str, schema: StructType,
         .where(F.col(VERSION).isin(live))
     )
     version, added = F.col(VERSION), F.col(VERSION).endswith(f"-{ADD}")
-    if not partition_by:
+    if not keys:
         whole = max((v for v in live if not v.endswith(f"-{ADD}")), default="")
         return data.where((version == whole) | (added & (version > whole))).drop(VERSION)
     floors = (
-        data.where(~added).groupBy(*partition_by).agg(F.max(VERSION).alias("_floor"))
+        data.where(~added).groupBy(*keys).agg(F.max(VERSION).alias("_floor"))
     )
     floor = F.col("_floor")
     return (
-        data.join(floors, list(partition_by), "left")
+        data.join(floors, list(keys), "left")
         .where((version == floor) | (added & (floor.isNull() | (version > floor))))
         .drop(VERSION, "_floor")
     )
+
+
+def compact(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (),
+            keys: Sequence[str] | None = None) -> int:
+    """Record a table's current content as one ``full`` version.
+
+    Later reads then look at that version and newer ones only, however many
+    small versions came before (nothing is deleted). Returns the rows kept.
+    """
+    current = read_current(spark, path, schema, partition_by, keys)
+    if current is None:
+        return 0
+    return publish(current, path, partition_by, full=True)

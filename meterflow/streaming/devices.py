@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from meterflow.functions.periods import hour_of
-from meterflow.plans.devices import READINGS, STORED_SCHEMA, store_batch
+from meterflow.plans.devices import READINGS, STORED_SCHEMA, compact_reports, store_batch
 from meterflow.sources import schemas
 from meterflow.sources.store import publish, read_current, restrict_to_partitions
 
@@ -44,12 +44,14 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def ingest_device_stream(spark: SparkSession, source: str, contract_docs_path: str, store: str,
                          checkpoint: str, available_now: bool = True, interval: str = "5 minutes",
-                         files_per_batch: int | None = None, glob: str | None = None) -> StreamingQuery:
+                         files_per_batch: int | None = None, glob: str | None = None,
+                         compact_every: int | None = 288) -> StreamingQuery:
     """Start the ingestion stream from the Parquet files under ``source``.
 
     ``glob`` restricts the files read (``pathGlobFilter``). With
     ``available_now`` the stream processes what is there and stops; otherwise
-    it polls every ``interval``.
+    it polls every ``interval``. Every ``compact_every`` batches (a day of
+    5-minute batches by default) the per-batch reports are compacted.
     """
     reader = spark.readStream.schema(schemas.DEVICE_MESSAGES)
     if files_per_batch:
@@ -61,6 +63,8 @@ def ingest_device_stream(spark: SparkSession, source: str, contract_docs_path: s
     def process(batch: DataFrame, batch_id: int) -> None:
         contracts = spark.read.schema(schemas.CONTRACT_DOCS).parquet(contract_docs_path)
         store_batch(spark, batch, contracts, store, f"stream-{batch_id}")
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_reports(spark, store)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -207,23 +207,26 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
     expected = devices.stored_device_readings(t.device_messages, t.contract_docs)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
 
-    from pyspark.sql.types import LongType, StringType, StructField, StructType
-
-    from meterflow.sources.store import read_current
-
-    text = StringType()
-    quarantine_schema = StructType([StructField("msg_id", LongType())] + [
-        StructField(n, text) for n in ("contract", "ts_text", "consumption", "reason", "batch")])
-    quarantined = read_current(spark, os.path.join(store, pulls.QUARANTINE), quarantine_schema, ("batch",))
     extracted = devices.extract_device_readings(t.device_messages)
     rejected = devices.rejected_device_messages(devices.resolved_messages(extracted, t.contract_docs))
-    assert sorted(r["msg_id"] for r in quarantined.collect()) == sorted(r["msg_id"] for r in rejected.collect())
-    orphan_schema = StructType([StructField("customer_key", text), StructField("n_messages", LongType()),
-                                StructField("batch", text)])
-    reported = read_current(spark, os.path.join(store, pulls.ORPHANS), orphan_schema, ("batch",))
-    totals = {r["customer_key"]: r["n"] for r in reported.groupBy("customer_key").agg(F.sum("n_messages").alias("n")).collect()}
-    assert totals == {r["customer_key"]: r["n_messages"]
-                      for r in devices.orphan_device_keys(extracted, t.contract_docs).collect()}
+    orphans = {r["customer_key"]: r["n_messages"] for r in devices.orphan_device_keys(extracted, t.contract_docs).collect()}
+
+    def reports_match():
+        quarantined = pulls.quarantined_messages(spark, store)
+        assert sorted(r["msg_id"] for r in quarantined.collect()) == sorted(r["msg_id"] for r in rejected.collect())
+        reported = pulls.orphan_reports(spark, store)
+        totals = {r["customer_key"]: r["n"]
+                  for r in reported.groupBy("customer_key").agg(F.sum("n_messages").alias("n")).collect()}
+        assert totals == orphans
+
+    reports_match()
+    pulls.compact_reports(spark, store)
+    reports_match()
+    # Files are taken one per batch in modification order, so batch 0 held the
+    # first staged part; replaying it under the same batch id changes nothing.
+    replay = t.device_messages.where(F.col("msg_id") <= 100)
+    pulls.store_batch(spark, replay, t.contract_docs, store, "stream-0")
+    reports_match()
 
     hourly = streams.hourly_device_means(spark, store, os.path.join(run, "hourly"))
     hourly.awaitTermination()
