@@ -356,3 +356,16 @@ def test_quantile_ranks_stay_within_bounds(spark):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == row[col]]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_registered_record_mapping_counts_every_source_row(spark, small_root):
+    from meterflow import jobs
+
+    records = jobs.map_records(spark, small_root)
+    counts = {r["model"]: r["count"] for r in records.groupBy("model").count().collect()}
+    t = Tables(spark, small_root)
+    assert counts["persid:Identity_0"] == t.consumer_rows.count()
+    assert counts["enercontr:EnergyConsumptionContract_0"] == t.contract_rows.count()
+    assert counts["enercons:EnergyConsumption_0"] == jobs.build_readings(spark, small_root).count()
+    readings_out = records.where(F.col("model") == "enercons:EnergyConsumption_0")
+    assert readings_out.where(F.col("properties")["globalKWH"].isNull()).count() == 0
