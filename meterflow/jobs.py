@@ -494,7 +494,11 @@ def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str
     t = _tables(spark, root)
     contracts = None
     if by == "city":
-        city = _city(spark, root, city)
+        if city is None:
+            city = busiest_city(spark, root)
+            if city is None:
+                plans_consumption.check_request(metric, grain, by, "any")
+                return spark.createDataFrame([], "subject string, period date, value double")
         contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, city)
     return plans_consumption.consumption(_typed(t), metric, grain, by, contracts, city)
 
