@@ -78,7 +78,20 @@ def materialize(spark: SparkSession, df):
 
     Used where several outputs branch from one expensive frame: they then read
     the saved copy instead of recomputing it, and a lost executor does not
-    send the work back to the raw scan. Partitioning is kept.
+    send the work back to the raw scan.
+
+    The save itself runs with adaptive execution off, because an adaptive
+    plan does not pass its final partitioning on to the saved copy; with it
+    off, the copy keeps the hash partitioning of the frame (for rollups: by
+    contract), and every level computed from it needs no new shuffle. The
+    frames saved this way have no joins whose skew needs adaptive splitting.
+    The session setting is restored right after.
     """
     shared_root(spark)
-    return df.checkpoint(eager=True)
+    key = "spark.sql.adaptive.enabled"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, previous)
