@@ -1,0 +1 @@
+"""Structured Streaming jobs: device-message ingestion and live hourly means."""
