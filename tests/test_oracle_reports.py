@@ -53,3 +53,12 @@ def test_small(spark, small_root, name):
 def test_odd(spark, odd_root, name):
     job, sql = CASES[name]
     assert_matches_sql(job(spark, odd_root), sql, odd_root)
+
+
+@pytest.mark.parametrize("name", ["all_city_averages", "contract_overview", "city_overview", "peak_month"])
+def test_larger_dataset(spark, name):
+    from support import data_dir
+
+    job, sql = CASES[name]
+    root = data_dir("sf0.01")
+    assert_matches_sql(job(spark, root), sql, root)
