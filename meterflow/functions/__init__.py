@@ -7,6 +7,8 @@ from meterflow.functions.parse import (
     device_instant,
     feed_instant,
     is_decimal_text,
+    is_valid_measure,
+    measure_value,
 )
 from meterflow.functions.periods import day_of, hour_of, month_stamp, year_stamp
 from meterflow.functions.text import last_match, last_segment
@@ -17,6 +19,8 @@ __all__ = [
     "device_instant",
     "feed_instant",
     "is_decimal_text",
+    "is_valid_measure",
+    "measure_value",
     "day_of",
     "hour_of",
     "month_stamp",
