@@ -226,7 +226,7 @@ def city_overview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_city_day_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """Contracts reporting per city and day, for coverage monitoring."""
+    """Contracts reporting per city and day (counted exactly), for coverage monitoring."""
     t = _tables(spark, root)
     return territory.approx_city_day_contracts(_typed(t), _listed(t))
 
@@ -440,44 +440,44 @@ def map_records(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- device messages
 
 def extract_device_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Every feed line mapped to store records; unreadable reading lines map to none."""
+    """Customer key and consumption text of each device consumption message."""
     return devices.extract_device_readings(_tables(spark, root).device_messages)
 
 
 def resolve_device_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """Customer key and consumption text of each device consumption message."""
+    """The stored contract of each device message (smallest contract URI per key)."""
     t = _tables(spark, root)
     return devices.resolve_device_contracts(devices.extract_device_readings(t.device_messages), t.contract_docs)
 
 
 def orphan_device_keys(spark: SparkSession, root: str) -> DataFrame:
-    """The stored contract of each device message (smallest contract URI per key)."""
+    """Device message keys that match no stored contract, with message counts."""
     t = _tables(spark, root)
     return devices.orphan_device_keys(devices.extract_device_readings(t.device_messages), t.contract_docs)
 
 
 def rejected_device_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Device message keys that match no stored contract, with message counts."""
+    """Resolved device messages with an unreadable time or value."""
     t = _tables(spark, root)
     resolved = devices.resolved_messages(devices.extract_device_readings(t.device_messages), t.contract_docs)
     return devices.rejected_device_messages(resolved)
 
 
 def approx_device_keys_per_day(spark: SparkSession, root: str) -> DataFrame:
-    """Resolved device messages with an unreadable time or value."""
+    """Distinct customer keys sending consumption per day (counted exactly)."""
     return devices.approx_device_keys_per_day(devices.extract_device_readings(_tables(spark, root).device_messages))
 
 
 # ---------------------------------------------------------------- accounts
 
 def contract_for_email(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate distinct customer keys sending consumption per day."""
+    """Each log-in e-mail resolved to one contract, or the reason it is not."""
     t = _tables(spark, root)
     return accounts.contract_for_email(t.device_messages.select("email"), t.consumer_docs, t.contract_docs)
 
 
 def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str = "day") -> DataFrame:
-    """Each log-in e-mail resolved to one contract, or the reason it is not."""
+    """The series of every e-mail that resolves to one contract."""
     t = _tables(spark, root)
     resolved = materialize(spark, accounts.contract_for_email(
         t.device_messages.select("email"), t.consumer_docs, t.contract_docs))
@@ -490,7 +490,7 @@ def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str
 
 def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str = "year",
                 by: str = "city", city: str | None = None) -> DataFrame:
-    """The series of every e-mail that resolves to one contract."""
+    """One consumption result through all its levels (default: yearly mean of the busiest city)."""
     t = _tables(spark, root)
     contracts = None
     if by == "city":
@@ -504,7 +504,7 @@ def consumption(spark: SparkSession, root: str, metric: str = "avg", grain: str
 
 
 def merge_consumers(spark: SparkSession, root: str) -> DataFrame:
-    """One consumption result through all its levels (default: yearly mean of the busiest city)."""
+    """Consumer table after an insert-if-absent merge of the consumer feed into an empty store."""
     t = _tables(spark, root)
     store = run_folder(spark, "merge-consumers")
     imports.merge_consumers(spark, t.consumer_rows, store)
@@ -514,7 +514,7 @@ def merge_consumers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_contracts(spark: SparkSession, root: str) -> DataFrame:
-    """Consumer table after an insert-if-absent merge of the consumer feed into an empty store."""
+    """Contract table after an insert-if-absent merge of the contract feed into an empty store."""
     t = _tables(spark, root)
     store = run_folder(spark, "merge-contracts")
     imports.merge_contracts(spark, t.contract_rows, store)
@@ -523,14 +523,14 @@ def merge_contracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def import_dataset(spark: SparkSession, root: str) -> DataFrame:
-    """Contract table after an insert-if-absent merge of the contract feed into an empty store."""
+    """Load the three raw feeds into a fresh store and summarise what was read, written and set aside."""
     t = _tables(spark, root)
     store = run_folder(spark, "import")
     return imports.import_dataset(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store)
 
 
 def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
-    """Load the three raw feeds into a fresh store and summarise what was read, written and set aside."""
+    """Full rebuild of all contract rollups and city series in a fresh store; returns what is stored."""
     t = _tables(spark, root)
     store = run_folder(spark, "refresh")
     return refresh.refresh_rollups(spark, t.reading_docs, _listed(t), store)
@@ -538,7 +538,7 @@ def refresh_rollups(spark: SparkSession, root: str) -> DataFrame:
 
 def city_series_or_compute(spark: SparkSession, root: str, city: str | None = None,
                            grain: str = "day") -> DataFrame:
-    """Full rebuild of all contract rollups and city series in a fresh store; returns what is stored."""
+    """One city's series served from the store, computed and stored first when absent."""
     t = _tables(spark, root)
     name = _city(spark, root, city)
     contracts = territory.city_contracts(t.contract_docs, t.consumer_docs, name)
@@ -547,7 +547,7 @@ def city_series_or_compute(spark: SparkSession, root: str, city: str | None = No
 
 
 def pull_new_device_rows(spark: SparkSession, root: str) -> DataFrame:
-    """One city's series served from the store, computed and stored first when absent."""
+    """Device readings stored by incremental pulls (a second pull finds nothing new)."""
     t = _tables(spark, root)
     store = run_folder(spark, "device-pull")
     device_pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
@@ -555,7 +555,7 @@ def pull_new_device_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pull_device_rows_since(spark: SparkSession, root: str, since: dt.datetime | None = None) -> DataFrame:
-    """Device readings stored by incremental pulls (a second pull finds nothing new)."""
+    """Device readings stored by a pull restricted to messages at or after an instant."""
     t = _tables(spark, root)
     if since is None:
         since = dt.datetime(2023, 1, 1)
@@ -574,7 +574,7 @@ def _stream_source(t: Tables, name: str) -> tuple[str, str | None]:
 
 
 def ingest_device_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Device readings stored by a pull restricted to messages at or after an instant."""
+    """Device readings stored by the ingestion stream run over the device messages."""
     t = _tables(spark, root)
     run = run_folder(spark, "device-stream")
     store = os.path.join(run, "store")
@@ -586,7 +586,7 @@ def ingest_device_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def device_stream_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Device readings stored by the ingestion stream run over the device messages."""
+    """Hourly mean per contract kept live by the stream over the stored device readings."""
     t = _tables(spark, root)
     run = run_folder(spark, "device-hourly")
     store = os.path.join(run, "store")
@@ -607,12 +607,12 @@ def listed_city_contracts(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- providers
 
 def provider_month_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Hourly mean per contract kept live by the stream over the stored device readings."""
+    """Monthly consumption per energy provider."""
     t = _tables(spark, root)
     month_totals = rollups.contract_rollup(_typed(t), "sum", "month")
     return providers.provider_month_totals(month_totals, t.contract_docs)
 
 
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
-    """Monthly consumption per energy provider."""
+    """Runs of days without valid readings inside each contract's own span."""
     return indicators.reading_gaps(rollups.sum_day(_typed(_tables(spark, root))))
