@@ -189,8 +189,16 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
     source = os.path.join(run, "source")
     os.makedirs(source)
     _write_parts(spark, t.device_messages, os.path.join(run, "staged"), [(0, 100), (100, 200), (200, 10**9)])
+    def place(i):
+        # Stamp the part's files with increasing times: the stream takes files
+        # in modification order, one per batch.
+        target = os.path.join(source, f"batch-{i}")
+        shutil.copytree(os.path.join(run, "staged", f"batch-{i}"), target)
+        for name in os.listdir(target):
+            os.utime(os.path.join(target, name), (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
+
     for i in range(2):
-        shutil.copytree(os.path.join(run, "staged", f"batch-{i}"), os.path.join(source, f"batch-{i}"))
+        place(i)
     store, checkpoint = os.path.join(run, "store"), os.path.join(run, "checkpoint")
 
     def files_of(folder):
@@ -199,7 +207,7 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
     query = streams.ingest_device_stream(spark, files_of(source), t.path("contract_docs"), store, checkpoint,
                                          files_per_batch=1)
     query.awaitTermination()
-    shutil.copytree(os.path.join(run, "staged", "batch-2"), os.path.join(source, "batch-2"))
+    place(2)
     query = streams.ingest_device_stream(spark, files_of(source), t.path("contract_docs"), store, checkpoint,
                                          files_per_batch=1)
     query.awaitTermination()
