@@ -41,10 +41,10 @@ from meterflow.session import run_folder
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that comparisons are exact: share * size.
 NEAR, OF = 3, 4
-# Cells of the profile that bounds distances; shingles listed as common; texts in one task's family.
+# Cells of the profile that bounds distances; shingles listed as common; shingles in one task's families.
 CELLS = 64
 COMMON_SHINGLES = 1_000_000
-FAMILY_TEXTS = 4_000
+FAMILY_SHINGLES = 1_000_000
 # Regions with more texts than this are families without looking at profiles.
 CROWDED = 64
 
@@ -219,19 +219,21 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
                .where("before <> node or after <> node").select("shingle", "node", "size"))
     regions = saved("regions", regions.distinct())
     per_node = texts.where("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"))
+        F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"), F.max("n_shingles").alias("size"))
     buckets = F.pmod(F.xxhash64("shingle"), F.lit(max(24, regions.count() // 50_000)))
     ties = regions.join(per_node.select("node", "profile"), "node").groupBy(buckets).applyInPandas(
         _may_be_near, "a long, b long")
     families = saved("families", connected_components(ties, f"{folder}/ties"))
 
     # Small families share a task; a large one is cut into parts, and each pair of parts is a task.
-    sizes = families.groupBy("component_id").agg(F.count("*").alias("texts"))
-    parts = F.ceil(F.col("texts") / (FAMILY_TEXTS / 2)).cast("int")
-    tasks = max(24, families.count() // (FAMILY_TEXTS // 4))
+    members = families.join(per_node.select(F.col("node").alias("id"), "doc_id", "size"), "id")
+    sizes = saved("sizes", members.groupBy("component_id").agg(F.sum("size").alias("shingles")))
+    half = FAMILY_SHINGLES // 2
+    tasks = max(24, (sizes.agg(F.sum("shingles")).first()[0] or 0) // half)
+    parts = F.ceil(F.col("shingles") / half).cast("int")
+    own = F.when(F.col("shingles") > FAMILY_SHINGLES, F.col("component_id"))
     shared = F.array(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).cast("int"))
-    own = F.when(F.col("texts") > FAMILY_TEXTS, F.col("component_id"))
-    members = saved("members", families.join(sizes, "component_id").join(per_node.select(F.col("node").alias("id"), "doc_id"), "id").select(
+    members = saved("members", members.join(sizes, "component_id").select(
         "doc_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
             _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")))
     links = docs.join(members, "doc_id").groupBy("family", "task").applyInPandas(_link_family, "a long, b long")

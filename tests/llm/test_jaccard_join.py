@@ -47,7 +47,7 @@ def test_whole_table(spark, small_root):
 
 
 def test_chains_passages_and_odd_texts(spark, saved, monkeypatch):
-    monkeypatch.setattr(jaccard_join, "FAMILY_TEXTS", 20)
+    monkeypatch.setattr(jaccard_join, "FAMILY_SHINGLES", 2000)
     monkeypatch.setattr(jaccard_join, "CROWDED", 12)
     draw = random.Random(3)
     words = [f"w{i}" for i in range(4000)]
