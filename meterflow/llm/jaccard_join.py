@@ -9,9 +9,9 @@ can split the work. It is split twice:
   rarest shingle, and since a partner may lack some shingles, the text is also
   copied to the regions of its next rarest ones, as many as a partner within
   the distance can lack. Regions with one text are done.
-* Texts that share a region and may be near each other (profiles of their
-  shingle counts bound the distance from below, again by the triangle
-  inequality) form a family. Inside a family texts are the pivots: whatever is
+* Texts that share a region and may be near each other form a family. A text's
+  profile counts its shingles per cell of the hash range; how far two profiles
+  differ bounds the distance from below, again by the triangle inequality. Inside a family texts are the pivots: whatever is
   near the pivot is linked to it, only texts within twice the distance can have
   partners among those, and the rest goes on with the next pivot.
 
@@ -34,19 +34,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
-from meterflow.llm.near_vectors import group_links
 from meterflow.llm.word_hashes import FACTOR, block_words, mixed, runs_of, text_blocks
 from meterflow.session import run_folder
 
 SHINGLE_WORDS = 5
 # Similarity as a fraction, so that comparisons are exact: share * size.
 NEAR, OF = 3, 4
-# Cells of the profile that bounds distances; shingles listed as common; shingles in one task's families.
-CELLS = 64
+# Shingles per profile cell; shingles listed as common; shingles in one task's families.
+CELL_SHINGLES = 8
 COMMON_SHINGLES = 1_000_000
 FAMILY_SHINGLES = 1_000_000
-# Regions with more texts than this are families without looking at profiles.
-CROWDED = 64
+# Texts of regions with more than this are one family without looking at pairs.
+CROWDED = 128
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -66,6 +65,23 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mixed(mixed(shingles ^ FACTOR).sum(dtype=np.uint64, keepdims=True)).view(np.int64)[0])
 
 
+def profile(shingles: np.ndarray) -> np.ndarray:
+    """Shingles in each cell of the hash range; larger sets have more cells, by powers of two."""
+    bits = min(max(int(len(shingles) // CELL_SHINGLES).bit_length(), 4), 16)
+    return np.bincount((shingles >> np.uint64(64 - bits)).astype(int), minlength=2**bits).astype("<u2")
+
+
+def may_be_near(a: pd.Series, b: pd.Series) -> pd.Series:
+    """Whether two profiles allow a similarity of NEAR / OF."""
+
+    def near(a: bytes, b: bytes) -> bool:
+        short, long = sorted((np.frombuffer(a, "<u2").astype(int), np.frombuffer(b, "<u2").astype(int)), key=len)
+        apart = np.abs(long.reshape(len(short), -1).sum(1) - short).sum()
+        return (OF + NEAR) * apart <= (OF - NEAR) * (short.sum() + long.sum())
+
+    return pd.Series([near(x, y) for x, y in zip(a, b)], dtype=bool)
+
+
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text its set's size, key and profile; per batch the shingles that several of its texts share."""
     for batch in batches:
@@ -74,8 +90,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             key = set_key(shingles) if len(shingles) else None
             sizes.append(len(shingles))
             keys.append(key)
-            counts = np.bincount((shingles >> np.uint64(58)).astype(int), minlength=CELLS)
-            profiles.append(np.minimum(counts, 65_535).astype("<u2").tobytes() if key is not None else None)
+            profiles.append(profile(shingles).tobytes() if key is not None else None)
             seen.setdefault(key, shingles)
         shared, times = np.unique(np.concatenate(list(seen.values()) or [np.zeros(0, np.uint64)]), return_counts=True)
         shared, times = shared[times > 1].view(np.int64), times[times > 1]
@@ -113,27 +128,21 @@ def _regions(common: np.ndarray, times: np.ndarray) -> Callable[[Iterator[pa.Rec
     return run
 
 
-def _may_be_near(regions: pd.DataFrame) -> pd.DataFrame:
-    """Ties nodes of each region that can be within the distance, as one tie per node and group."""
+def _pairs_in_regions(regions: pd.DataFrame) -> pd.DataFrame:
+    """Pairs of each region that are similar in size; a crowded region only chains its nodes by size."""
     regions = regions.sort_values(["shingle", "size", "node"], ignore_index=True)
     shingle, node, size = (regions[c].to_numpy() for c in ("shingle", "node", "size"))
-    profile = np.frombuffer(b"".join(regions["profile"]), "<u2").reshape(-1, CELLS).astype(np.int32)
     _, count = np.unique(shingle, return_counts=True)
     crowded = np.repeat(count, count) > CROWDED
-    ties, step, left = [], 1, np.arange(len(shingle))
+    found, step, left = [], 1, np.arange(len(shingle))
     while len(left := left[left + step < len(shingle)]):
         left = left[(shingle[left] == shingle[left + step]) & (~crowded[left] | (step == 1))]
-        right = left + step
-        fits = OF * size[left] >= NEAR * size[right]
-        for i in np.array_split(np.flatnonzero(fits & ~crowded[left]), 1 + len(left) // 100_000):
-            # Two near sets differ in at most this share of their sizes, and their profiles by no more.
-            apart = np.abs(profile[left[i]] - profile[right[i]]).sum(1)
-            fits[i] = (OF + NEAR) * apart <= (OF - NEAR) * (size[left[i]] + size[right[i]])
-        ties.append((node[left[fits]], node[right[fits]]))
+        left = left[OF * size[left] >= NEAR * size[left + step]]
+        found.append(pd.DataFrame({"a": node[left], "b": node[left + step], "sure": crowded[left]}))
         step += 1
-    a, b = (np.concatenate(side) for side in zip(*ties)) if ties else (node[:0], node[:0])
-    a, b = group_links(a, b)
-    return pd.DataFrame({"a": a, "b": b})
+    pairs = pd.concat(found) if found else pd.DataFrame({"a": node[:0], "b": node[:0], "sure": crowded[:0]})
+    pairs[["a", "b"]] = np.sort(pairs[["a", "b"]].to_numpy("int64"), axis=1)
+    return pairs.drop_duplicates()
 
 
 def link_sets(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
@@ -221,9 +230,12 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     per_node = texts.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"), F.max("n_shingles").alias("size"))
     buckets = F.pmod(F.xxhash64("shingle"), F.lit(max(24, regions.count() // 50_000)))
-    ties = regions.join(per_node.select("node", "profile"), "node").groupBy(buckets).applyInPandas(
-        _may_be_near, "a long, b long")
-    families = saved("families", connected_components(ties, f"{folder}/ties"))
+    pairs = saved("pairs", regions.groupBy(buckets).applyInPandas(_pairs_in_regions, "a long, b long, sure boolean")
+                  .groupBy("a", "b").agg(F.max("sure").alias("sure")))
+    profile_of = per_node.select("node", "profile")
+    near = (pairs.where("not sure").join(profile_of.toDF("a", "profile_a"), "a").join(profile_of.toDF("b", "profile_b"), "b")
+            .where(F.pandas_udf(may_be_near, "boolean")("profile_a", "profile_b")).select("a", "b"))
+    families = saved("families", connected_components(near.unionByName(pairs.where("sure").select("a", "b")), f"{folder}/ties"))
 
     # Small families share a task; a large one is cut into parts, and each pair of parts is a task.
     members = families.join(per_node.select(F.col("node").alias("id"), "doc_id", "size"), "id")
