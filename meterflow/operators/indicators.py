@@ -32,7 +32,13 @@ def latest_period_rows(day_totals: DataFrame, unit: str) -> DataFrame:
     )
 
 
+def _settled(value: F.Column) -> F.Column:
+    """The value for comparisons: equal totals may differ in their last bits by the order of summing."""
+    return F.round(value, 9)
+
+
 def _direction(last: F.Column, previous: F.Column) -> F.Column:
+    last, previous = _settled(last), _settled(previous)
     return (
         F.when(previous.isNull(), F.lit(None).cast("string"))
         .when(last > previous, "up")
@@ -100,15 +106,16 @@ def _peak(frame: DataFrame, bucket: F.Column) -> DataFrame:
         .where(F.col("_bucket") == F.col("_latest"))
     )
     best = F.max(F.struct(
-        F.when(F.col("value") > 0, F.col("value")).alias("v"),
+        F.when(F.col("value") > 0, _settled(F.col("value"))).alias("settled"),
         (-F.unix_date("period")).alias("neg_day"),
         F.col("period").alias("p"),
+        F.col("value").alias("v"),
     ))
     return latest.groupBy("contract").agg(F.first("_bucket").alias("bucket"), best.alias("best")).select(
         "contract",
         "bucket",
-        F.when(F.col("best.v").isNotNull(), F.col("best.p")).alias("peak_period"),
-        F.col("best.v").alias("peak_value"),
+        F.when(F.col("best.settled").isNotNull(), F.col("best.p")).alias("peak_period"),
+        F.when(F.col("best.settled").isNotNull(), F.col("best.v")).alias("peak_value"),
     )
 
 
@@ -182,8 +189,8 @@ def _trend_select(previous: str) -> str:
     return f"""SELECT contract, last_month, last_total, {previous} AS previous_total,
        CASE WHEN {previous} IS NULL OR {previous} = 0 THEN NULL
             ELSE (last_total - {previous}) / {previous} END AS change_ratio,
-       CASE WHEN {previous} IS NULL THEN NULL WHEN last_total > {previous} THEN 'up'
-            WHEN last_total < {previous} THEN 'down' ELSE 'flat' END AS direction
+       CASE WHEN {previous} IS NULL THEN NULL WHEN round(last_total, 9) > round({previous}, 9) THEN 'up'
+            WHEN round(last_total, 9) < round({previous}, 9) THEN 'down' ELSE 'flat' END AS direction
 FROM pair"""
 
 
@@ -195,7 +202,7 @@ MONTHLY_TREND_SAME_YEAR_SQL = _TREND_SQL + _trend_select(
 PEAK_DAY_SQL = f"""WITH {ROLLUP_CTES_SQL},
 lm AS (SELECT contract, max(CAST(date_trunc('month', period) AS DATE)) + 1 AS month FROM day_totals GROUP BY 1),
 cand AS (SELECT d.contract, d.period, d.value,
-                row_number() OVER (PARTITION BY d.contract ORDER BY d.value DESC, d.period) AS rn
+                row_number() OVER (PARTITION BY d.contract ORDER BY round(d.value, 9) DESC, d.period) AS rn
          FROM day_totals d JOIN lm ON lm.contract = d.contract
          WHERE CAST(date_trunc('month', d.period) AS DATE) + 1 = lm.month AND d.value > 0)
 SELECT lm.contract, lm.month, c.period AS peak_day, c.value AS peak_value
@@ -205,7 +212,7 @@ PEAK_MONTH_SQL = f"""WITH {ROLLUP_CTES_SQL},
 m AS {_MONTH_TOTALS},
 ly AS (SELECT contract, max(year(period)) AS year FROM m GROUP BY 1),
 cand AS (SELECT m.contract, m.period, m.value,
-                row_number() OVER (PARTITION BY m.contract ORDER BY m.value DESC, m.period) AS rn
+                row_number() OVER (PARTITION BY m.contract ORDER BY round(m.value, 9) DESC, m.period) AS rn
          FROM m JOIN ly ON ly.contract = m.contract WHERE year(m.period) = ly.year AND m.value > 0)
 SELECT ly.contract, CAST(ly.year AS INTEGER) AS year, c.period AS peak_month,
        monthname(c.period) AS month_name, c.value AS peak_value

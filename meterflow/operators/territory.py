@@ -91,7 +91,7 @@ def list_cities(areas: DataFrame, consumer_docs: DataFrame, contract_docs: DataF
     )
     return (
         municipalities(areas)
-        .join(holders.select(F.col("post_name").alias("area")), "area", "left_semi")
+        .join(holders.select(F.col("post_name").alias("area")).distinct(), "area", "left_semi")
         .where(F.col("name").isNotNull())
         .select(F.col("name").alias("city"))
         .distinct()

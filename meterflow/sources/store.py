@@ -40,7 +40,9 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -41,23 +41,21 @@ def value_map(df, key_cols=("contract", "period")):
 # -- one day of half-hourly readings -------------------------------------------------
 
 HALF_HOURLY = [
-    ("k", "2013-04-04 11:59", "0.137"), ("k", "2013-04-04 12:29", "0.197"),
-    ("k", "2013-04-04 12:59", "0.296"), ("k", "2013-04-04 13:29", "0.24"),
-    ("k", "2013-04-04 13:59", "0.253"), ("k", "2013-04-04 14:29", "0.24"),
-    ("k", "2013-04-04 14:59", "0.238"), ("k", "2013-04-04 15:29", "0.225"),
-    ("k", "2013-04-04 15:59", "0.246"),
+    ("k", "2021-06-10 06:10", "0.5"), ("k", "2021-06-10 06:40", "0.7"),
+    ("k", "2021-06-10 07:10", "1.1"), ("k", "2021-06-10 07:40", "0.1"),
+    ("k", "2021-06-10 08:10", "0.3"), ("k", "2021-06-10 20:10", "2.0"), ("k", "2021-06-10 20:40", "1.0"),
 ]
 
 
 def test_one_day_of_half_hourly_readings(spark):
     typed = readings.typed_readings(reading_docs(spark, HALF_HOURLY))
     hours = sorted((r["period"].hour, r["value"]) for r in rollups.avg_hour(typed).collect())
-    assert [h for h, _ in hours] == [11, 12, 13, 14, 15]
-    assert [round(v, 6) for _, v in hours] == [0.137, 0.2465, 0.2465, 0.239, 0.2355]
-    assert round(rollups.avg_day(typed).first()["value"], 6) == 0.230222
+    assert [h for h, _ in hours] == [6, 7, 8, 20]
+    assert [round(v, 6) for _, v in hours] == [0.6, 0.6, 0.3, 1.5]
+    assert round(rollups.avg_day(typed).first()["value"], 6) == 0.814286
     for metric, grain in [("sum", "day"), ("avg", "month"), ("sum", "month"), ("avg", "year"), ("sum", "year")]:
         value = rollups.contract_rollup(typed, metric, grain).first()["value"]
-        assert round(value, 6) == 1.1045, (metric, grain)
+        assert round(value, 6) == 3.0, (metric, grain)
 
 
 # -- cascade, cities and indicators --------------------------------------------------
@@ -241,3 +239,10 @@ def test_calendar_follows_the_session_zone(spark, day, expected_hours):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert n == expected_hours
+
+
+def test_equal_totals_summed_in_another_order_are_ties(spark):
+    rows = [("k", dt.date(2021, 5, 2), 0.3), ("k", dt.date(2021, 6, 2), 0.1 + 0.2)]
+    months = spark.createDataFrame(rows, "contract string, period date, value double")
+    assert indicators.monthly_trend(months).first()["direction"] == "flat"
+    assert indicators.peak_month(months).first()["peak_month"] == dt.date(2021, 5, 2)
