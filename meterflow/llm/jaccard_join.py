@@ -34,6 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import connected_components
+from meterflow.llm.near_vectors import group_links
 from meterflow.llm.word_hashes import FACTOR, block_words, mixed, runs_of, text_blocks
 from meterflow.session import run_folder
 
@@ -193,7 +194,9 @@ def _link_family(texts: pd.DataFrame) -> pd.DataFrame:
     sets = {set_key(s): s for s in shingle_sets(pa.array(texts["text"], pa.string())) if len(s)}
     nodes = list(sets)
     links = [(nodes[a], nodes[b]) for a, b in link_sets(list(sets.values()))] if len(nodes) > 1 else []
-    return pd.DataFrame(links, columns=["a", "b"]).astype("int64")
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    a, b = group_links(a, b)
+    return pd.DataFrame({"a": a, "b": b})
 
 
 def _pairs_of_parts(parts: Column, part: Column) -> Column:
@@ -248,8 +251,10 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     members = saved("members", members.join(sizes, "component_id").select(
         "doc_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
             _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")))
-    links = docs.join(members, "doc_id").groupBy("family", "task").applyInPandas(_link_family, "a long, b long")
-    groups = saved("groups", connected_components(links, f"{folder}/links").withColumnRenamed("id", "node"))
+    groups = saved("grouped", docs.join(members, "doc_id").groupBy("family", "task").applyInPandas(
+        _link_family, "a long, b long")).toDF("node", "component_id")
+    if not groups.groupBy("node").count().where("count > 1").isEmpty():  # groups of several tasks may meet
+        groups = saved("groups", connected_components(groups.toDF("a", "b"), f"{folder}/links").withColumnRenamed("id", "node"))
 
     grouped = texts.drop("profile").join(groups, "node", "left").withColumn("node", F.coalesce("component_id", "node")).drop("component_id")
     least = grouped.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
