@@ -33,8 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.llm.components import connected_components
-from meterflow.llm.near_vectors import group_links
+from meterflow.llm.components import connected_components, group_links
 from meterflow.llm.word_hashes import FACTOR, block_words, mixed, runs_of, text_blocks
 from meterflow.session import run_folder
 

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm.components import connected_components
+from meterflow.llm.components import connected_components, group_links
 from meterflow.llm.vector_graph import Graph
 from meterflow.session import run_folder
 
@@ -52,21 +52,6 @@ def _units(vectors: pd.Series, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
-def group_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each linked id with the smallest id it reaches: as many rows as ids, however many links."""
-    ids, place = np.unique(np.concatenate([a, b]), return_inverse=True)
-    a, b = place[:len(a)], place[len(a):]
-    least = np.arange(len(ids))
-    while True:
-        before = least.copy()
-        low = np.minimum(least[a], least[b])
-        np.minimum.at(least, before[a], low)
-        np.minimum.at(least, before[b], low)
-        least = least[least]
-        if (least == before).all():
-            return ids, ids[least]
-
-
 def _search_all(graph: Graph, queries: np.ndarray, width: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(query, node) pairs over the threshold; beams that end full of links are doubled."""
     waiting = np.arange(len(queries))

@@ -55,7 +55,8 @@ def test_graph_finds_groups_of_many_sizes():
     assert (scores >= 0.9).sum() >= 0.97 * (vectors @ vectors.T >= 0.9).sum()
 
 
-def test_components_of_chains_and_stars(spark, tmp_path):
+def test_components_of_chains_and_stars(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(components, "TASK_LINKS", 90)
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(201, 400)] + [(500, 500), (401, 300), (401, 300)]
     got = dict(components.connected_components(spark.createDataFrame(links, "a long, b long"), str(tmp_path / "c")).collect())
     assert got == {i: 0 for i in range(61)} | {i: 200 for i in [*range(200, 400), 401]}
