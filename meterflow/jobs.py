@@ -190,7 +190,7 @@ def _listed(t: Tables) -> DataFrame:
 def _saved_days(spark: SparkSession, t: Tables) -> DataFrame:
     """Daily means and totals of every contract, saved once for jobs that read
     several grains (the readings are then scanned once)."""
-    return materialize(spark, rollups.daily(_typed(t)))
+    return materialize(spark, rollups.daily(_typed(t)), keep_partitioning=True)
 
 
 def _day_totals(days: DataFrame) -> DataFrame:
@@ -241,13 +241,11 @@ def approx_city_month_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def available_years(spark: SparkSession, root: str) -> DataFrame:
     """Years with data per contract and per listed city, for year selectors."""
     t = _tables(spark, root)
-    day_totals = _day_totals(_saved_days(spark, t))
-    contract_years = series.available_years(day_totals, "contract")
-    city_days = territory.city_mean(day_totals, _listed(t))
-    city_years = series.available_years(city_days, "city")
+    years = materialize(spark, _typed(t).select("contract", F.year("ts").alias("year")).distinct())
+    cities = years.join(_listed(t), "contract").select(F.col("city").alias("subject"), "year").distinct()
     return (
-        contract_years.select(F.lit("contract").alias("scope"), "subject", "year")
-        .unionByName(city_years.select(F.lit("city").alias("scope"), "subject", "year"))
+        years.select(F.lit("contract").alias("scope"), F.col("contract").alias("subject"), "year")
+        .unionByName(cities.select(F.lit("city").alias("scope"), "subject", "year"))
     )
 
 
@@ -481,9 +479,8 @@ def email_series(spark: SparkSession, root: str, metric: str = "sum", grain: str
     t = _tables(spark, root)
     resolved = materialize(spark, accounts.contract_for_email(
         t.device_messages.select("email"), t.consumer_docs, t.contract_docs))
-    wanted = accounts.resolved_contracts(resolved).select("contract").distinct()
-    own = _typed(t).join(wanted, "contract", "left_semi")
-    return accounts.email_series(resolved, rollups.contract_rollup(own, metric, grain))
+    wanted = accounts.resolved_contracts(resolved)
+    return accounts.email_series(resolved, rollups.contract_rollup(_typed(t), metric, grain, wanted))
 
 
 # ---------------------------------------------------------------- store plans

@@ -65,23 +65,32 @@ def daily_from_partials(hours: DataFrame) -> DataFrame:
     )
 
 
-def daily(typed: DataFrame) -> DataFrame:
-    """contract, period, avg_value, sum_value per contract and day, in one pass."""
-    return daily_from_partials(hourly_partials(typed).repartition("contract"))
+def daily(typed: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
+    """contract, period, avg_value, sum_value per contract and day, in one pass.
+
+    ``contracts`` (column contract) restricts the result. It meets the hourly
+    rows, not the readings: those would be shuffled by contract alone, with all
+    the skew of a contract that holds a large share of them. Spark still
+    filters the readings first where the contracts are few enough to broadcast.
+    """
+    hours = hourly_partials(typed)
+    if contracts is not None:
+        hours = hours.join(contracts.select("contract").distinct(), "contract", "left_semi")
+    return daily_from_partials(hours.repartition("contract"))
 
 
 def _level(frame: DataFrame, column: str) -> DataFrame:
     return frame.select("contract", "period", F.col(column).alias("value"))
 
 
-def avg_day(typed: DataFrame) -> DataFrame:
+def avg_day(typed: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
     """Mean of the raw readings per contract and day."""
-    return _level(daily(typed), "avg_value")
+    return _level(daily(typed, contracts), "avg_value")
 
 
-def sum_day(typed: DataFrame) -> DataFrame:
+def sum_day(typed: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
     """Daily total per contract: the sum of the day's hourly means."""
-    return _level(daily(typed), "sum_value")
+    return _level(daily(typed, contracts), "sum_value")
 
 
 def monthly(day_totals: DataFrame) -> DataFrame:
@@ -117,13 +126,14 @@ def sum_year(month_totals: DataFrame) -> DataFrame:
     )
 
 
-def contract_rollup(typed: DataFrame, metric: str, grain: str) -> DataFrame:
-    """One of the six stored contract rollups, through its prerequisite levels."""
+def contract_rollup(typed: DataFrame, metric: str, grain: str, contracts: DataFrame | None = None) -> DataFrame:
+    """One of the six stored contract rollups, through its prerequisite levels;
+    of all contracts or of the given ones."""
     if metric not in METRICS or grain not in GRAINS:
         raise ValueError(f"unknown rollup {metric!r} by {grain!r}")
     if grain == "day":
-        return avg_day(typed) if metric == "avg" else sum_day(typed)
-    day_totals = sum_day(typed)
+        return avg_day(typed, contracts) if metric == "avg" else sum_day(typed, contracts)
+    day_totals = sum_day(typed, contracts)
     if grain == "month":
         return avg_month(day_totals) if metric == "avg" else sum_month(day_totals)
     if metric == "avg":

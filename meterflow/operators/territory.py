@@ -117,18 +117,9 @@ def city_mean(totals: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def _totals(typed: DataFrame, grain: str) -> DataFrame:
-    return rollups.contract_rollup(typed, "sum", grain)
-
-
 def city_avg(typed: DataFrame, contracts: DataFrame, grain: str) -> DataFrame:
-    """Mean contract total per city at one grain.
-
-    Readings are first restricted to the given contracts, so only their
-    cascades are computed.
-    """
-    own = typed.join(contracts.select("contract").distinct(), "contract", "left_semi")
-    return city_mean(_totals(own, grain), contracts)
+    """Mean contract total per city at one grain, from the given contracts' rollups only."""
+    return city_mean(rollups.contract_rollup(typed, "sum", grain, contracts), contracts)
 
 
 def city_avg_day(typed: DataFrame, contracts: DataFrame) -> DataFrame:

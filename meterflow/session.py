@@ -73,21 +73,23 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "meterflow", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(spark: SparkSession, df):
+def materialize(spark: SparkSession, df, keep_partitioning: bool = False):
     """Write ``df`` to the reliable checkpoint folder and return the saved copy.
 
     Used where several outputs branch from one expensive frame: they then read
     the saved copy instead of recomputing it, and a lost executor does not
     send the work back to the raw scan.
 
-    The save itself runs with adaptive execution off, because an adaptive
-    plan does not pass its final partitioning on to the saved copy; with it
-    off, the copy keeps the hash partitioning of the frame (for rollups: by
-    contract), and every level computed from it needs no new shuffle. The
-    frames saved this way have no joins whose skew needs adaptive splitting.
-    The session setting is restored right after.
+    An adaptive plan does not pass its final partitioning on to the saved copy.
+    With ``keep_partitioning`` the save runs with adaptive execution off, so the
+    copy keeps the hash partitioning of the frame (for rollups: by contract) and
+    every level computed from it needs no new shuffle. Only for frames without
+    joins: adaptive execution is what splits a join's skewed keys. The session
+    setting is restored right after.
     """
     shared_root(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
     key = "spark.sql.adaptive.enabled"
     previous = spark.conf.get(key)
     spark.conf.set(key, "false")

@@ -105,21 +105,21 @@ def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> i
 def restrict_to_partitions(table: DataFrame, touched: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Rows of ``table`` in the partitions listed by ``touched`` (columns ``parts``).
 
-    The touched partition values are few (one per partition folder), so they
-    are collected and turned into ``isin`` filters on each partition column,
-    which prune folders at planning time; a semi-join then keeps exactly the
-    listed combinations.
+    The touched partitions are few (one per folder), so their names are
+    collected into one filter on the folder columns, which prunes folders at
+    planning time.
     """
-    keys = touched.select(*parts).distinct().collect()
-    for i, name in enumerate(parts):
-        table = table.where(F.col(name).isin(sorted({k[i] for k in keys}, key=str)))
-    return table.join(touched.select(*parts).distinct(), list(parts), "left_semi")
+    folder = F.concat_ws("/", *[F.col(p).cast("string") for p in parts])
+    return table.where(folder.isin([r[0] for r in touched.select(folder).distinct().collect()]))
 
 
 def read_current(spark: SparkSession, path: str, schema: StructType,
-                 partition_by: Sequence[str] = (), keys: Sequence[str] | None = None) -> DataFrame | None:
+                 partition_by: Sequence[str] = (), keys: Sequence[str] | None = None,
+                 touched: DataFrame | None = None) -> DataFrame | None:
     """The current content of a versioned table, or None when nothing is recorded.
 
+    With ``touched``, only that of the partitions it has rows in.
+
     ``schema`` lists the table's columns including ``partition_by`` (its
     folder levels). ``keys`` are the columns a ``replace`` version is keyed
     by; they default to the folder levels but may be plain columns, so a
@@ -138,6 +138,8 @@ def read_current(spark: SparkSession, path: str, schema: StructType,
         .parquet(path)
         .where(F.col(VERSION).isin(live))
     )
+    if touched is not None:
+        data = restrict_to_partitions(data, touched, partition_by)
     version, added = F.col(VERSION), F.col(VERSION).endswith(f"-{ADD}")
     if not keys:
         whole = max((v for v in live if not v.endswith(f"-{ADD}")), default="")
@@ -145,6 +147,8 @@ def read_current(spark: SparkSession, path: str, schema: StructType,
     floors = (
         data.where(~added).groupBy(*keys).agg(F.max(VERSION).alias("_floor"))
     )
+    if set(keys) <= set(partition_by):  # one row per folder, so never large
+        floors = F.broadcast(floors)
     floor = F.col("_floor")
     return (
         data.join(floors, list(keys), "left")
