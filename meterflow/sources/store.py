@@ -11,7 +11,8 @@
   that fails half-way is invisible. A ``full`` version supersedes every older
   one, a ``replace`` version supersedes older content of the partitions it
   covers, and an ``add`` version adds rows on top. Superseded versions stay on
-  disk until the storage's own retention rules remove them.
+  disk until an operator removes them; the newest version of an old month may be
+  old too, so age alone does not tell.
 
 Writes are counted with ``DataFrame.observe`` so no second pass is needed.
 """
