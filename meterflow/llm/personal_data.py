@@ -93,8 +93,7 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, folder: str, window: in
      .write.parquet(f"{folder}/candidates"))
     candidates = found.sparkSession.read.parquet(f"{folder}/candidates")
     totals = (texts.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("term"))
-              .groupBy("term").agg(F.count("*").alias("total"))
-              .join(candidates.select("term"), "term", "left_semi"))
+              .groupBy("term").agg(F.count("*").alias("total")))
     doubt = F.log2(F.greatest("total", "together") / F.col("together"))
     return candidates.join(totals, "term").where(doubt <= max_doubt_bits).select("hit", "term")
 
