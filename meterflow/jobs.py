@@ -22,6 +22,7 @@ from meterflow.plans import consumption as plans_consumption
 from meterflow.plans import devices as device_pulls
 from meterflow.plans import imports, refresh
 from meterflow.session import configure, materialize, run_folder
+from meterflow.sources.store import append_records
 from meterflow.streaming import devices as streams
 from meterflow.sources.tables import Tables
 
@@ -35,6 +36,13 @@ def _typed(t: Tables) -> DataFrame:
     return readings.typed_readings(t.reading_docs)
 
 
+def _quarantined(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Write rows that were set aside to a quarantine table of their own; return what it holds."""
+    path = os.path.join(run_folder(spark, name), "quarantine")
+    append_records(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- readings
 
 def typed_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -43,8 +51,8 @@ def typed_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_readings(spark: SparkSession, root: str) -> DataFrame:
-    """Reading documents that cannot be typed, with the first failing check as reason."""
-    return readings.rejected_readings(_tables(spark, root).reading_docs)
+    """Quarantine of the reading documents that cannot be typed, with the first failing check as reason."""
+    return _quarantined(spark, readings.rejected_readings(_tables(spark, root).reading_docs), "rejected-readings")
 
 
 def duplicate_reading_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -367,9 +375,10 @@ def build_readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_feed_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Resolved raw reading lines with an unreadable time or value."""
+    """Quarantine of the resolved raw reading lines with an unreadable time or value."""
     t = _tables(spark, root)
-    return feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
+    rejected = feeds.rejected_feed_rows(feeds.resolved_lines(t.consumption_rows, t.contract_rows))
+    return _quarantined(spark, rejected, "rejected-feed-rows")
 
 
 def orphan_feed_keys(spark: SparkSession, root: str) -> DataFrame:

@@ -18,16 +18,20 @@ from pyspark.sql import functions as F
 from meterflow.functions.ids import string_hash_id
 from meterflow.functions.parse import decimal_value, feed_instant
 
+# Builds an id from an e-mail column. The default is the store's 32-bit hash, under
+# which two of some 77,000 e-mails probably share an id; a wider one avoids that.
+MakeId = Callable[[Column], Column]
+
 
 def _text(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
-def build_consumers(consumer_rows: DataFrame) -> DataFrame:
+def build_consumers(consumer_rows: DataFrame, make_id: MakeId = string_hash_id) -> DataFrame:
     """Consumer records with hashed ids and ``country/department/city`` city ids."""
     return consumer_rows.select(
         "row_pos",
-        string_hash_id(_text("email")).alias("consumer_id"),
+        make_id(_text("email")).alias("consumer_id"),
         _text("email").alias("email"),
         _text("first_name").alias("first_name"),
         _text("last_name").alias("last_name"),
@@ -39,15 +43,15 @@ def build_consumers(consumer_rows: DataFrame) -> DataFrame:
     )
 
 
-def _contract_id_columns() -> tuple[Column, Column, Column]:
+def _contract_id_columns(make_id: MakeId) -> tuple[Column, Column, Column]:
     provider = F.concat_ws("/", _text("country"), _text("siret"))
-    consumer = string_hash_id(_text("email"))
+    consumer = make_id(_text("email"))
     return provider, consumer, F.concat_ws("/", provider, consumer)
 
 
-def build_contracts(contract_rows: DataFrame) -> DataFrame:
+def build_contracts(contract_rows: DataFrame, make_id: MakeId = string_hash_id) -> DataFrame:
     """Contract records with provider, consumer and contract ids; all lines kept."""
-    provider, consumer, contract = _contract_id_columns()
+    provider, consumer, contract = _contract_id_columns(make_id)
     return contract_rows.select(
         "row_pos",
         provider.alias("provider_id"),
@@ -58,14 +62,14 @@ def build_contracts(contract_rows: DataFrame) -> DataFrame:
     )
 
 
-def contract_by_key(contract_rows: DataFrame) -> DataFrame:
+def contract_by_key(contract_rows: DataFrame, make_id: MakeId = string_hash_id) -> DataFrame:
     """customer_key (as given) -> contract_id of the last contract line with that key.
 
     All contract lines take part, including those whose contract id repeats
     an earlier line. An aggregation (map-side partial, then final), so a key
     repeated on many lines never gathers its lines in one place.
     """
-    _, _, contract = _contract_id_columns()
+    _, _, contract = _contract_id_columns(make_id)
     return (
         contract_rows.where(F.col("customer_key").isNotNull())
         .select("customer_key", "row_pos", contract.alias("contract_id"))
@@ -74,14 +78,15 @@ def contract_by_key(contract_rows: DataFrame) -> DataFrame:
     )
 
 
-def resolved_lines(consumption_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
+def resolved_lines(consumption_rows: DataFrame, contract_rows: DataFrame,
+                   make_id: MakeId = string_hash_id) -> DataFrame:
     """Reading lines whose key equals a contract line's key exactly, with that contract.
 
     The key map holds one row per key, so the join never fans out. A key
     holding a large share of the lines is split by adaptive skew handling
     when the map is too large to broadcast.
     """
-    return consumption_rows.join(contract_by_key(contract_rows), "customer_key").select(
+    return consumption_rows.join(contract_by_key(contract_rows, make_id), "customer_key").select(
         "row_pos", "customer_key", "contract_id", "ts", "kwh"
     )
 
@@ -101,9 +106,16 @@ def _typed_lines(resolved: DataFrame) -> DataFrame:
     )
 
 
-def build_readings(resolved: DataFrame) -> DataFrame:
-    """row_pos, contract_id, ts, kwh of resolved lines with a valid time and value."""
-    return _typed_lines(resolved).where(F.col("reason").isNull()).select(
+def build_readings(resolved: DataFrame, strict: bool = False) -> DataFrame:
+    """row_pos, contract_id, ts, kwh of resolved lines with a valid time and value.
+
+    Other lines are left out, or with ``strict`` stop the job with an error that names the line.
+    """
+    valid = F.col("reason").isNull()
+    if strict:
+        error = F.raise_error(F.concat_ws(" ", F.lit("line"), "row_pos", F.lit("has a"), "reason"))
+        valid = F.when(valid, True).otherwise(error)
+    return _typed_lines(resolved).where(valid).select(
         "row_pos", "contract_id", F.col("instant").alias("ts"), F.col("value").alias("kwh")
     )
 

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from meterflow.functions.ids import string_hash_id
 from meterflow.operators import feeds
 from meterflow.sources.store import append_records, insert_if_absent, publish, read_table
 
@@ -34,15 +34,17 @@ SUMMARY_SCHEMA = StructType(
 )
 
 
-def merge_consumers(spark: SparkSession, consumer_rows: DataFrame, store: str) -> int:
+def merge_consumers(spark: SparkSession, consumer_rows: DataFrame, store: str,
+                    make_id: feeds.MakeId = string_hash_id) -> int:
     """Insert built consumers whose id is not stored yet; returns rows added."""
-    built = feeds.build_consumers(consumer_rows)
+    built = feeds.build_consumers(consumer_rows, make_id)
     return insert_if_absent(spark, built, os.path.join(store, "consumers"), CONSUMER_KEY, "row_pos")
 
 
-def merge_contracts(spark: SparkSession, contract_rows: DataFrame, store: str) -> int:
+def merge_contracts(spark: SparkSession, contract_rows: DataFrame, store: str,
+                    make_id: feeds.MakeId = string_hash_id) -> int:
     """Insert built contracts whose id is not stored yet; returns rows added."""
-    built = feeds.build_contracts(contract_rows)
+    built = feeds.build_contracts(contract_rows, make_id)
     return insert_if_absent(spark, built, os.path.join(store, "contracts"), CONTRACT_KEY, "row_pos")
 
 
@@ -51,27 +53,33 @@ def stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
 
 
 def import_dataset(spark: SparkSession, consumer_rows: DataFrame, contract_rows: DataFrame,
-                   consumption_rows: DataFrame, store: str) -> DataFrame:
+                   consumption_rows: DataFrame, store: str, on_invalid: str = "quarantine",
+                   make_id: feeds.MakeId = string_hash_id) -> DataFrame:
     """Load the three feeds and return one summary row per entity.
 
-    Law: lines_read = written + duplicates + orphans + rejected.
+    Law: lines_read = written + duplicates + orphans + rejected. Every reading line
+    ends in one of three outputs, so their counts give the lines read.
+
+    A reading line with an unreadable time or value goes to the quarantine. With
+    ``on_invalid="fail"`` it stops the load instead, before any reading is stored.
+    All loads into one store need the same ``make_id``, the id made of an e-mail.
     """
+    if on_invalid not in ("quarantine", "fail"):
+        raise ValueError(f"on_invalid is 'quarantine' or 'fail', not {on_invalid!r}")
     consumers_read = consumer_rows.count()
-    consumers_written = merge_consumers(spark, consumer_rows, store)
+    consumers_written = merge_consumers(spark, consumer_rows, store, make_id)
     contracts_read = contract_rows.count()
-    contracts_written = merge_contracts(spark, contract_rows, store)
-
-    resolved = feeds.resolved_lines(consumption_rows, contract_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed = feeds.build_readings(resolved).withColumn("month", F.trunc("ts", "month"))
-        readings_written = append_records(typed, os.path.join(store, "readings"), ("month",))
-        rejected = append_records(feeds.rejected_feed_rows(resolved), os.path.join(store, "quarantine", "feed_rows"))
-        orphans = feeds.orphan_feed_keys(consumption_rows, contract_rows)
-        publish(orphans, os.path.join(store, "reports", "orphan_feed_keys"), (), full=True)
-        lines_read = consumption_rows.count()
-        orphan_lines = lines_read - resolved.count()
-    finally:
-        resolved.unpersist()
+    contracts_written = merge_contracts(spark, contract_rows, store, make_id)
+
+    resolved = feeds.resolved_lines(consumption_rows, contract_rows, make_id)
+    typed = feeds.build_readings(resolved, strict=on_invalid == "fail").withColumn("month", F.trunc("ts", "month"))
+    readings_written = append_records(typed, os.path.join(store, "readings"), ("month",))
+    rejected = append_records(feeds.rejected_feed_rows(resolved), os.path.join(store, "quarantine", "feed_rows"))
+    counted = Observation()
+    orphans = feeds.orphan_feed_keys(consumption_rows, contract_rows).observe(counted, F.sum("n_rows").alias("lines"))
+    publish(orphans, os.path.join(store, "reports", "orphan_feed_keys"), (), full=True)
+    orphan_lines = counted.get["lines"] or 0
+    lines_read = readings_written + rejected + orphan_lines
 
     rows = [
         ("consumers", consumers_read, consumers_written, consumers_read - consumers_written, 0, 0),

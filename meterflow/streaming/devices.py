@@ -6,34 +6,32 @@ stores each micro-batch with the same idempotent step as the batch pulls
 messages are always accepted (there is no watermark), and a batch replayed
 after a failure adds nothing.
 
-``hourly_device_means`` follows the stored readings as a second stream and
-keeps the hourly sum and count of each contract in Spark's state store
-(``update`` mode), merging changed hours into an hourly table, so a late
-reading updates its hour whatever its delay.
+``hourly_device_means`` follows the stored readings as a second stream. Each
+batch computes the months it has readings for anew from all their stored
+readings, so a late reading updates its hour whatever its delay, no state
+grows with time, and a batch run again changes nothing.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
-from meterflow.functions.periods import hour_of
+from meterflow.operators.rollups import avg_hour
 from meterflow.plans.devices import READINGS, STORED_SCHEMA, compact_reports, store_batch
 from meterflow.sources import schemas
-from meterflow.sources.store import publish, read_current, restrict_to_partitions
+from meterflow.sources.store import publish, read_current, read_table, restrict_to_partitions
 
 HOURLY = "device_hourly"
 
 HOURLY_SCHEMA = StructType([
     StructField("contract", StringType()),
     StructField("period", TimestampType()),
-    StructField("kwh_sum", DoubleType()),
-    StructField("n", LongType()),
+    StructField("value", DoubleType()),
     StructField("month", DateType()),
 ])
 
@@ -70,38 +68,19 @@ def ingest_device_stream(spark: SparkSession, source: str, contract_docs_path: s
     return _trigger(writer, available_now, interval).start()
 
 
-def _merge_hours(spark: SparkSession, store: str):
-    path = os.path.join(store, HOURLY)
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        # The batch is read more than once (touched months, keys, rows); keep
-        # it so the stateful aggregation behind it runs once per batch.
-        changed = changed.withColumn("month", F.trunc("period", "month")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            merged = changed
-            existing = read_current(spark, path, HOURLY_SCHEMA, ("month",))
-            if existing is not None:
-                kept = (
-                    restrict_to_partitions(existing, changed, ("month",))
-                    .join(changed.select("contract", "period"), ["contract", "period"], "left_anti")
-                )
-                merged = kept.unionByName(changed.select(*kept.columns))
-            publish(merged, path, ("month",))
-        finally:
-            changed.unpersist()
-
-    return merge
-
-
 def hourly_device_means(spark: SparkSession, store: str, checkpoint: str,
                         available_now: bool = True, interval: str = "5 minutes") -> StreamingQuery:
-    """Start the stream that keeps hourly sums and counts of the stored readings."""
-    stored = spark.readStream.schema(STORED_SCHEMA).parquet(os.path.join(store, READINGS))
-    hourly = stored.groupBy("contract", hour_of("ts").alias("period")).agg(
-        F.sum("kwh").alias("kwh_sum"), F.count(F.lit(1)).alias("n"))
+    """Start the stream that keeps the hourly means of the stored readings."""
+    source = os.path.join(store, READINGS)
+
+    def renew(batch: DataFrame, batch_id: int) -> None:
+        readings = restrict_to_partitions(read_table(spark, source, STORED_SCHEMA), batch, ("month",))
+        hours = avg_hour(readings).withColumn("month", F.trunc("period", "month").cast("date"))
+        publish(hours, os.path.join(store, HOURLY), ("month",))
+
     writer = (
-        hourly.writeStream.outputMode("update")
-        .foreachBatch(_merge_hours(spark, store))
+        spark.readStream.schema(STORED_SCHEMA).parquet(source)
+        .writeStream.foreachBatch(renew)
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
@@ -112,4 +91,4 @@ def hourly_means(spark: SparkSession, store: str) -> DataFrame:
     table = read_current(spark, os.path.join(store, HOURLY), HOURLY_SCHEMA, ("month",))
     if table is None:
         table = spark.createDataFrame([], HOURLY_SCHEMA)
-    return table.select("contract", "period", (F.col("kwh_sum") / F.col("n")).alias("value"))
+    return table.select("contract", "period", "value")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import shutil
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +165,36 @@ def test_import_law_and_repeat(spark, small_root):
     assert read_table(spark, os.path.join(store, "quarantine", "feed_rows")).count() == summary["readings"]["rejected"]
 
 
+# Made-up feed lines. The e-mails "Aa" and "BB" have the same 32-bit hash.
+CONSUMERS = [(1, "Aa"), (2, "BB")]
+
+
+def test_wider_ids_keep_colliding_consumers_apart(spark):
+    rows = spark.createDataFrame(CONSUMERS, "row_pos long, email string")
+    for name in ("first_name", "last_name", "display_name", "street_and_number", "post_code", "country_iso",
+                 "department_iso", "city_name"):
+        rows = rows.withColumn(name, F.lit("x"))
+    assert imports.merge_consumers(spark, rows, scratch()) == 1
+    assert imports.merge_consumers(spark, rows, scratch(), make_id=lambda email: F.sha2(email, 256)) == 2
+
+
+def test_strict_load_stops_at_an_unreadable_line(spark, small_root):
+    t = Tables(spark, small_root)
+    store = scratch()
+    with pytest.raises(Exception, match="has a bad_(time|value)"):
+        imports.import_dataset(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store, on_invalid="fail")
+    assert not list(Path(store, "readings").rglob("*.parquet"))
+
+
+@pytest.mark.parametrize("name", ["rejected_readings", "rejected_feed_rows"])
+def test_rejected_rows_are_read_from_their_quarantine(spark, small_root, name):
+    from meterflow import jobs
+
+    kept = getattr(jobs, name)(spark, small_root)
+    assert kept.count() > 0
+    assert all("/quarantine/" in path for path in kept.inputFiles())
+
+
 def test_pulls_are_incremental_and_idempotent(spark, small_root):
     t = Tables(spark, small_root)
     store = scratch()
@@ -207,6 +238,8 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
     query = streams.ingest_device_stream(spark, files_of(source), t.path("contract_docs"), store, checkpoint,
                                          files_per_batch=1)
     query.awaitTermination()
+    hourly_checkpoint = os.path.join(run, "hourly")
+    streams.hourly_device_means(spark, store, hourly_checkpoint).awaitTermination()
     place(2)
     query = streams.ingest_device_stream(spark, files_of(source), t.path("contract_docs"), store, checkpoint,
                                          files_per_batch=1)
@@ -236,8 +269,8 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
     pulls.store_batch(spark, replay, t.contract_docs, store, "stream-0")
     reports_match()
 
-    hourly = streams.hourly_device_means(spark, store, os.path.join(run, "hourly"))
-    hourly.awaitTermination()
+    # The hourly stream goes on from its checkpoint with the readings added since.
+    streams.hourly_device_means(spark, store, hourly_checkpoint).awaitTermination()
     means = streams.hourly_means(spark, store)
     direct = expected.groupBy("contract", F.date_trunc("hour", "ts").alias("period")).agg(F.avg("kwh").alias("value"))
     got = {(r["contract"], r["period"]): r["value"] for r in means.collect()}
