@@ -3,8 +3,9 @@
 Equal vectors are merged first, so a vector that fills a third of the table
 costs one node. The distinct vectors are dealt into shards of bounded size; each
 shard gets a graph, and every distinct vector searches every shard. A search
-beam that ends full of links is widened until it no longer does, and audits
-against exact search widen all beams of a shard until they find what is there.
+beam that ends full of links is widened until it no longer does, and an audit of
+each shard against exact search widens all its beams until they find what is
+there. Where that takes more than the widest beam, all its vectors are compared.
 Cosines are verified in double precision. Links join into groups, and the
 smallest id of each group is kept.
 
@@ -30,10 +31,14 @@ from meterflow.session import run_folder
 SHARD_ROWS = 50_000
 QUERY_ROWS = 200_000
 MIN_SHARDS = 8
-# Queries searched together, queries audited per shard, and the recall they must show.
+# Queries searched together; first and widest beam: comparing a whole shard costs less than wider ones.
 BATCH = 2_048
-AUDITED = 100
+BEAM, WIDEST_BEAM = 32, 64
+# Vectors audited per shard, and the mean share of its links that a query must find.
+AUDITED = 1_000
 AUDIT_RECALL = 0.99
+# Single-precision cosines may be this much too low; links are verified in double precision.
+ROUNDING = 1e-4
 
 FOUND = "key long, links long, id long, least long"
 
@@ -52,15 +57,51 @@ def _units(vectors: pd.Series, width: int) -> np.ndarray:
     return out / np.linalg.norm(out, axis=1, keepdims=True)
 
 
+def _compare_all(vectors: np.ndarray, queries: np.ndarray, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(query, node) pairs over the threshold, by exact search."""
+    for start in range(0, len(queries), 256):
+        query, node = np.nonzero(queries[start:start + 256] @ vectors.T >= threshold)
+        yield query + start, node
+
+
 def _search_all(graph: Graph, queries: np.ndarray, width: int, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(query, node) pairs over the threshold; beams that end full of links are doubled."""
     waiting = np.arange(len(queries))
-    while len(waiting):
+    while len(waiting) and width <= min(WIDEST_BEAM, len(graph.vectors) - 1):
         ids, scores = graph.search(queries[waiting], width)
-        full = (scores >= threshold).all(1) & (ids.shape[1] < len(graph.vectors))
+        full = (scores >= threshold).all(1)
         row, column = np.nonzero((scores >= threshold) & ~full[:, None])
         yield waiting[row], ids[row, column]
-        waiting, width = waiting[full], min(2 * width, len(graph.vectors))
+        waiting, width = waiting[full], 2 * width
+    for query, node in _compare_all(graph.vectors, queries[waiting], threshold):
+        yield waiting[query], node
+
+
+def _audited_beam(graph: Graph, threshold: float) -> int:
+    """The first beam width whose searches find the links of the graph's own vectors.
+
+    A vector's hit on itself does not count. Since few may have other links here,
+    each is also searched from a random point that is just near enough to it.
+    Every query weighs the same, so large groups cannot hide missed small ones.
+    """
+    vectors = graph.vectors
+    own = np.unique(np.linspace(0, len(vectors) - 1, AUDITED).astype(int))
+    aside = np.random.default_rng(1).normal(size=vectors[own].shape)
+    aside -= (aside * vectors[own]).sum(1, keepdims=True) * vectors[own]
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    moved = (threshold * vectors[own] + np.sqrt(1 - threshold**2) * aside).astype(np.float32)
+
+    def links(pairs: Iterator[tuple[np.ndarray, np.ndarray]], itself: np.ndarray) -> np.ndarray:
+        return sum(np.bincount(q[n != itself[q]], minlength=len(own)) for q, n in pairs)
+
+    near, beam = threshold - ROUNDING, BEAM
+    audits = [(q, itself, links(_compare_all(vectors, q, near), itself))
+              for q, itself in ((vectors[own], own), (moved, np.full(len(own), -1)))]
+    while beam <= WIDEST_BEAM and any(
+            (links(_search_all(graph, q, beam, near), itself)[there > 0] / there[there > 0]).mean() < AUDIT_RECALL
+            for q, itself, there in audits if there.any()):
+        beam *= 2
+    return beam
 
 
 def _linker(threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
@@ -74,15 +115,7 @@ def _linker(threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
         graph, singles = Graph(exact.astype(np.float32)), asked.astype(np.float32)
         keys, ids, copies = (nodes[c].to_numpy() for c in ("key", "id", "copies"))
         query_keys, query_ids = queries["key"].to_numpy(), queries["id"].to_numpy()
-        near = threshold - 1e-4  # single precision; verified below
-
-        audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        there = int((singles[audited] @ graph.vectors.T >= near).sum())
-        beam = min(32, len(nodes))
-        while there and beam < len(nodes):
-            if sum(len(q) for q, _ in _search_all(graph, singles[audited], beam, near)) >= AUDIT_RECALL * there:
-                break
-            beam *= 2
+        near, beam = threshold - ROUNDING, _audited_beam(graph, threshold)
 
         out = []
         for start in range(0, len(queries), BATCH):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
+import pytest
 from meterflow.llm import components, near_vectors, vector_graph
 
 VECTORS = "vec_id long, embedding array<float>, label int"
@@ -55,6 +57,29 @@ def test_graph_finds_groups_of_many_sizes():
     assert (scores >= 0.9).sum() >= 0.97 * (vectors @ vectors.T >= 0.9).sum()
 
 
+@pytest.mark.parametrize("crowd", [0, 300])
+def test_rare_links_are_found(crowd):
+    """Few queries have a link in the shard, among unrelated vectors or beside a large group."""
+    random = np.random.default_rng(3)
+
+    def beside(vectors, cosine):
+        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        aside = random.normal(size=vectors.shape)
+        aside -= (aside * vectors).sum(1, keepdims=True) * vectors
+        return cosine * vectors + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+
+    def table(vectors, first):
+        ids = np.arange(first, first + len(vectors))
+        return pd.DataFrame({"key": ids, "vector": list(vectors), "id": ids, "copies": 1})
+
+    middle = np.repeat(random.normal(size=(1, 128)), crowd, axis=0)
+    nodes = np.concatenate([random.normal(size=(3000, 128)), beside(middle, 0.98)])
+    queries = np.concatenate([beside(nodes[:90], 0.46), random.normal(size=(9000, 128)), beside(middle, 0.98)])
+    found = near_vectors._linker(0.45)(table(nodes, 0), table(queries, 10_000))
+    assert found["key"].between(10_000, 10_089).sum() >= 0.99 * 90
+    assert found.loc[found["key"] >= 19_090, "links"].tolist() == [crowd] * crowd
+
+
 def test_components_of_chains_and_stars(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(components, "TASK_LINKS", 90)
     links = [(i, i + 1) for i in range(60)] + [(200, i) for i in range(201, 400)] + [(500, 500), (401, 300), (401, 300)]
