@@ -24,19 +24,23 @@ def keep_language_texts(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one row of each group of near copies: that with the smallest id, or any if none has an id.
 
-    Only the ids that go, or that several rows share, are joined to the texts.
+    Ids may be missing or shared by different texts, so rows are told apart by
+    their place in the files. Only the rows that go are joined to the texts.
     """
     folder = run_folder(spark, "near-copies")
-    jaccard_join.near_duplicate_texts(docs, f"{folder}/join").select("doc_id", "component_id").write.parquet(f"{folder}/groups")
+    paths = sorted(r[0] for r in docs.select("_metadata.file_path").distinct().collect())
+    files = spark.createDataFrame(list(enumerate(paths)), "file long, file_path string")
+    rows = docs.select("*", "_metadata.file_path", "_metadata.row_index").join(F.broadcast(files), "file_path").withColumn(
+        "row", F.shiftleft("file", 36) + F.col("row_index"))
+    jaccard_join.near_duplicate_texts(rows.select(F.col("row").alias("doc_id"), "text"), f"{folder}/join").select(
+        F.col("doc_id").alias("row"), "component_id").write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
-    groups.where("doc_id <> component_id").select("doc_id").distinct().write.parquet(f"{folder}/copies")
-    groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id").write.parquet(f"{folder}/repeated")
-    kept = docs.join(spark.read.parquet(f"{folder}/copies"), "doc_id", "left_anti")
-    repeated = spark.read.parquet(f"{folder}/repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    groups.join(first.select("first.row"), "row", "left_anti").select("row").write.parquet(f"{folder}/copies")
+    return rows.join(spark.read.parquet(f"{folder}/copies"), "row", "left_anti").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

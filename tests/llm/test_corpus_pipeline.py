@@ -28,6 +28,16 @@ def test_stages(spark, saved, tmp_path):
     assert all(len(r["token_ids"]) == r["n_tokens"] > 0 for r in left["byte_bpe"])
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, saved):
+    # All texts are made up for the test.
+    first, second, third, fourth = (" ".join(f"{w}{k}" for k in range(60)) for w in ("red", "green", "blue", "grey"))
+    rows = [(1, first), (2, first + " more"), (2, second), (3, third), (3, third + " more"), (None, fourth), (None, fourth + " more")]
+    root = saved("documents", [(i, t, "en", "s", None) for i, t in rows], DOCUMENTS)
+    left = corpus_pipeline.keep_one_of_near_copies(spark, spark.read.parquet(f"{root}/documents.parquet"), root).collect()
+    assert sorted((str(r["doc_id"]), r["text"].removesuffix(" more")) for r in left) == [
+        ("1", first), ("2", second), ("3", third), ("None", fourth)]
+
+
 def test_whole_and_empty_tables(spark, small_root, saved):
     assert corpus_pipeline.run(spark, small_root).count() > 50
     assert corpus_pipeline.run(spark, saved("documents", [], DOCUMENTS)).count() == 0
