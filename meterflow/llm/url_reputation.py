@@ -4,6 +4,8 @@ A labelled page is good or bad. Few hosts have many labelled pages, so a host's
 bad rate is shrunk towards that of its registered domain, the domain's towards
 its suffix, and the suffix's towards the whole crawl, each with a beta-binomial
 prior whose strength is estimated from how much the children of a level differ.
+A suffix is the last label, or the last two where a country registers names below
+second-level labels (``co.uk``); a registered domain has one label more.
 A host is blocked when even the lower end of its posterior bad rate is too high.
 
 Odd input: a null url, or one without ``://``, has an empty host and path, fits
@@ -26,6 +28,21 @@ PATH_RULES = (
     ("block", "net/fr/"),
 )
 
+# Labels below which countries register names.
+SECOND_LEVELS = {
+    "ar": "com edu gob gov net org", "au": "asn com edu gov id net org", "bd": "com edu gov net org",
+    "br": "blog com edu gov net org", "cn": "ac com edu gov net org", "co": "com edu gov net org",
+    "eg": "com edu gov net org", "hk": "com edu gov net org", "id": "ac co go or sch web", "il": "ac co gov muni net org",
+    "in": "ac co edu firm gen gov ind net nic org res", "jp": "ac ad co ed go gr lg ne or", "ke": "ac co go ne or sc",
+    "kr": "ac co go ne or pe re", "mx": "com edu gob net org", "my": "com edu gov net org", "ng": "com edu gov net org",
+    "nz": "ac co geek gen govt iwi maori net org school", "pe": "com edu gob net org", "ph": "com edu gov net org",
+    "pk": "com edu gov net org", "pl": "com edu gov info net org", "sa": "com edu gov net org", "sg": "com edu gov net org",
+    "th": "ac co go in net or", "tr": "bel com edu gen gov k12 net org web", "tw": "com edu gov idv net org",
+    "ua": "com edu gov in net org", "uk": "ac co gov ltd me net nhs org plc police sch", "ve": "co com edu gob net org",
+    "vn": "com edu gov net org", "za": "ac co gov net org web",
+}
+TWO_PART_SUFFIXES = [f"{label}.{country}" for country, labels in SECOND_LEVELS.items() for label in labels.split()]
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -96,10 +113,12 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """
     labelled = outcomes.where("page_id is not null and bad is not null").groupBy("page_id").agg(
         F.max(F.col("bad").cast("int")).alias("bad"))
+    last_two = F.substring_index("host", ".", -2)
+    two_part = last_two.isin(TWO_PART_SUFFIXES)
     hosts = (pages.join(labelled, "page_id", "left")
              .groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
-             .withColumn("domain", F.substring_index("host", ".", -2))
-             .withColumn("suffix", F.substring_index("host", ".", -1)))
+             .withColumn("domain", F.when(two_part, F.substring_index("host", ".", -3)).otherwise(last_two))
+             .withColumn("suffix", F.when(two_part, last_two).otherwise(F.substring_index("host", ".", -1))))
     counts = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("domain", "suffix").agg(*counts)
     suffixes = domains.groupBy("suffix").agg(*counts)

@@ -43,6 +43,17 @@ def test_a_host_is_blocked_only_on_evidence(spark):
     assert rate["good.other.org"] < rate["new.fresh.org"] < 1
 
 
+def test_domains_below_two_part_suffixes(spark):
+    """A host with few labels follows its own domain, not all of co.uk."""
+    hosts = {f"{n}.bad.co.uk": (40, 38) for n in range(8)} | {f"www.good{n}.co.uk": (40, 0) for n in range(40)}
+    hosts |= {"new.bad.co.uk": (1, 1), "new.good1.co.uk": (1, 0)}
+    pages = [(host, n < bad) for host, (labelled, bad) in hosts.items() for n in range(labelled)]
+    got = url_reputation.filter_urls(
+        spark.createDataFrame([(i, f"http://{host}/") for i, (host, _) in enumerate(pages)], "page_id long, url string"),
+        spark.createDataFrame([(i, bad) for i, (_, bad) in enumerate(pages)], "page_id long, bad boolean")).collect()
+    assert {r["host"] for r in got if r["verdict"] == "block"} == {h for h in hosts if h.endswith(".bad.co.uk")}
+
+
 def test_no_pages(spark, saved):
     root = saved("pages", [], "page_id long, url string, html string")
     saved("labels", [(1, 0, 0), (1, None, 0)], "doc_id long, quality int, toxic int")
