@@ -77,24 +77,25 @@ def _paths(messages: DataFrame, folder: str, branches: int | None) -> DataFrame:
     earlier = messages.select(F.col("message").alias("parent"), F.lit(True).alias("known"))
     before = F.col("known") & (F.col("parent.id") < F.col("message.id"))
     messages.select("message", "parent", "score").join(earlier, "parent", "left").select(
-        "message", F.when(before, F.col("parent")).alias("up"), "score").write.parquet(f"{folder}/up-0")
+        "message", F.when(before, F.col("parent")).alias("up"), "score").write.parquet(f"{folder}/up/turn=0")
     reach = 0
-    while not read(f"{folder}/up-{reach}").where("up is not null").isEmpty():
-        near = read(f"{folder}/up-{reach}")
-        far = near.select(F.col("message").alias("up"), F.col("up").alias("further"), F.col("score").alias("more"))
-        near.join(far, "up", "left").select(
-            "message", F.col("further").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score")).write.parquet(
-            f"{folder}/up-{reach + 1}")
+    # Messages that have reached their root wait: only the others take part in further rounds.
+    while not read(f"{folder}/up/turn={reach}").where("up is not null").isEmpty():
+        near = read(f"{folder}/up/turn={reach}").where("up is not null")
+        far = read(f"{folder}/up").where((F.col("turn") == reach) | F.col("up").isNull()).select(
+            F.col("message").alias("up"), F.col("up").alias("further"), F.col("score").alias("more"))
+        near.join(far, "up").select("message", F.col("further").alias("up"), (F.col("score") + F.col("more")).alias("score")).write.parquet(
+            f"{folder}/up/turn={reach + 1}")
         reach += 1
 
-    answered = read(f"{folder}/up-0").select(F.col("up").alias("message")).distinct()
+    answered = read(f"{folder}/up/turn=0").select(F.col("up").alias("message")).distinct()
     rank = F.row_number().over(Window.partitionBy("message.tree").orderBy(F.desc("score"), "message.id"))
-    paths = read(f"{folder}/up-{reach}").join(answered, "message", "left_anti").select(
+    paths = read(f"{folder}/up").where("up is null").join(answered, "message", "left_anti").select(
         F.col("message").alias("leaf"), rank.alias("branch"), "score", F.col("message").alias("member"), F.lit(0).alias("steps"))
     if branches is not None:
         paths = paths.where(F.col("branch") <= branches)
     for k in reversed(range(reach)):
-        above = read(f"{folder}/up-{k}").where("up is not null").select(F.col("message").alias("member"), "up")
+        above = read(f"{folder}/up/turn={k}").where("up is not null").select(F.col("message").alias("member"), "up")
         both = F.array(F.struct("member", "steps"), F.struct(F.col("up").alias("member"), (F.col("steps") + 2**k).alias("steps")))
         paths = paths.join(above, "member", "left").select("leaf", "branch", "score", F.inline(both)).where("member is not null")
     paths.write.parquet(f"{folder}/paths")
@@ -107,7 +108,7 @@ def format_replies(messages: DataFrame, folder: str, branches: int | None = None
     ``messages`` has tree, id, parent, role, text and score. ``branches`` keeps
     only that many best paths of each tree. Steps are written under ``folder``.
     """
-    empty, role, text = F.lit(""), F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
+    role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     key = F.struct("tree", "id").alias("message")
     messages.select(key, F.struct(
         F.when(F.col("parent").isNotNull(), F.struct("tree", F.col("parent").alias("id"))).alias("parent"),
