@@ -17,7 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.functions.parse import decimal_value, feed_instant
-from meterflow.operators import accounts, devices, feeds, indicators, providers, readings, rollups, series, territory
+from meterflow.operators import (
+    accounts, changes, comparisons, coverage, devices, feeds, forecasts, indicators, providers, readings, rollups, segments,
+    series, spikes, territory,
+)
 from meterflow.plans import consumption as plans_consumption
 from meterflow.plans import devices as device_pulls
 from meterflow.plans import imports, refresh
@@ -622,3 +625,63 @@ def provider_month_totals(spark: SparkSession, root: str) -> DataFrame:
 def reading_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of days without valid readings inside each contract's own span."""
     return indicators.reading_gaps(rollups.sum_day(_typed(_tables(spark, root))))
+
+
+# ---------------------------------------------------------------- insights
+
+def _french_homes(t: Tables) -> DataFrame:
+    """contract -> city for every contract with a home in France."""
+    return territory.french_contract_cities(t.contract_docs, t.consumer_docs)
+
+
+def clean_month_totals(spark: SparkSession, root: str, factor: float = spikes.FACTOR) -> DataFrame:
+    """Monthly totals with and without readings far above their contract's usual level, which go to a quarantine."""
+    typed = _typed(_tables(spark, root))
+    values = materialize(spark, spikes.spike_values(typed, factor))
+    _quarantined(spark, typed.join(values, ["contract", "kwh"], "left_semi"), "spikes")
+    return spikes.clean_month_totals(typed, values)
+
+
+def hourly_load_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Backtest of the hourly forecasts over the last 28 days; next week's forecasts are written to the store."""
+    hours = materialize(spark, rollups.avg_hour(_typed(_tables(spark, root))))
+    append_records(forecasts.forecast_ahead(hours), os.path.join(run_folder(spark, "forecast"), "hourly_forecasts"))
+    return forecasts.backtest(hours)
+
+
+def usage_segments(spark: SparkSession, root: str, k: int = 4) -> DataFrame:
+    """Contracts in ``k`` groups by the time of day at which they use energy."""
+    return segments.usage_segments(rollups.avg_hour(_typed(_tables(spark, root))), k)
+
+
+def household_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every contract's monthly total next to its city's mean, with its rank in the city."""
+    homes = _french_homes(_tables(spark, root))
+    return comparisons.household_comparison(_month_totals(spark, root), homes)
+
+
+def city_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's months against the same months a year before, over the same contracts."""
+    return comparisons.city_savings(contract_avg_month(spark, root), _french_homes(_tables(spark, root)))
+
+
+def city_open_data(spark: SparkSession, root: str, min_contracts: int = 10) -> DataFrame:
+    """Monthly city figures for publication, written as a table of their own; small places are pooled."""
+    t = _tables(spark, root)
+    figures = comparisons.open_city_figures(_month_totals(spark, root), t.contract_docs, t.consumer_docs, min_contracts)
+    path = os.path.join(run_folder(spark, "city-open-data"), "city_figures")
+    append_records(figures, path)
+    return spark.read.schema(figures.schema).parquet(path)
+
+
+def trace_to_city(spark: SparkSession, root: str) -> DataFrame:
+    """Where every stored reading ends: in a city's figures, or at the document that keeps it out."""
+    t = _tables(spark, root)
+    return coverage.trace_to_city(t.reading_docs, t.contract_docs, t.consumer_docs, t.areas)
+
+
+def lasting_changes(spark: SparkSession, root: str, min_days: int = changes.MIN_DAYS) -> DataFrame:
+    """Periods between lasting changes of each contract's consumption, compared with everyone else's."""
+    typed = _typed(_tables(spark, root))
+    clean = typed.join(spikes.spike_values(typed), ["contract", "kwh"], "left_anti")
+    return changes.lasting_changes(rollups.avg_day(clean), min_days)

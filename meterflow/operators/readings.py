@@ -8,7 +8,7 @@ set aside by ``rejected_readings`` with the first failing check as reason.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.parse import decimal_value, is_valid_measure, measure_value
@@ -25,20 +25,18 @@ def _with_checks(reading_docs: DataFrame) -> DataFrame:
     return fields.withColumn("reason", reason)
 
 
+def is_typed() -> Column:
+    """Whether a reading document is valid. The null checks are plain predicates that Parquet can use."""
+    return (F.col("_p.contract").isNotNull() & F.col("_p.date").isNotNull() & is_valid_measure(F.col("_p.global_kwh")))
+
+
 def typed_readings(reading_docs: DataFrame) -> DataFrame:
     """contract, ts, kwh of every valid reading document.
 
-    The null checks are stated as plain predicates on the nested fields so
-    that Parquet can use them at the scan. The measure is validated in the
-    filter and only converted in the projection, so the validation runs once
-    per row.
+    The measure is validated in the filter and only converted in the
+    projection, so the validation runs once per row.
     """
-    valid = reading_docs.where(
-        F.col("_p.contract").isNotNull()
-        & F.col("_p.date").isNotNull()
-        & is_valid_measure(F.col("_p.global_kwh"))
-    )
-    return reading_fields(valid).select("contract", "ts", measure_value("raw").alias("kwh"))
+    return reading_fields(reading_docs.where(is_typed())).select("contract", "ts", measure_value("raw").alias("kwh"))
 
 
 def rejected_readings(reading_docs: DataFrame) -> DataFrame:
