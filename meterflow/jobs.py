@@ -685,3 +685,22 @@ def lasting_changes(spark: SparkSession, root: str, min_days: int = changes.MIN_
     typed = _typed(_tables(spark, root))
     clean = typed.join(spikes.spike_values(typed), ["contract", "kwh"], "left_anti")
     return changes.lasting_changes(rollups.avg_day(clean), min_days)
+
+
+def strict_import(spark: SparkSession, root: str) -> DataFrame:
+    """All-or-nothing load of each raw feed, with a report of the first unreadable line."""
+    t = _tables(spark, root)
+    return imports.strict_import(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, run_folder(spark, "strict-import"),
+                                 report=True)
+
+
+def rekey_people(spark: SparkSession, root: str) -> DataFrame:
+    """People and contracts loaded under ids that never collide, with a crosswalk from the 32-bit ids."""
+    t = _tables(spark, root)
+    return imports.rekey_people(spark, t.consumer_rows, t.contract_rows, run_folder(spark, "rekeyed"))
+
+
+def import_city_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each city's monthly consumption, from the raw feed lines to city means."""
+    t = _tables(spark, root)
+    return imports.import_city_report(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, run_folder(spark, "city-report"))

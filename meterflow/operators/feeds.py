@@ -106,16 +106,9 @@ def _typed_lines(resolved: DataFrame) -> DataFrame:
     )
 
 
-def build_readings(resolved: DataFrame, strict: bool = False) -> DataFrame:
-    """row_pos, contract_id, ts, kwh of resolved lines with a valid time and value.
-
-    Other lines are left out, or with ``strict`` stop the job with an error that names the line.
-    """
-    valid = F.col("reason").isNull()
-    if strict:
-        error = F.raise_error(F.concat_ws(" ", F.lit("line"), "row_pos", F.lit("has a"), "reason"))
-        valid = F.when(valid, True).otherwise(error)
-    return _typed_lines(resolved).where(valid).select(
+def build_readings(resolved: DataFrame) -> DataFrame:
+    """row_pos, contract_id, ts, kwh of resolved lines with a valid time and value; others are left out."""
+    return _typed_lines(resolved).where(F.col("reason").isNull()).select(
         "row_pos", "contract_id", F.col("instant").alias("ts"), F.col("value").alias("kwh")
     )
 
@@ -127,6 +120,22 @@ def rejected_feed_rows(resolved: DataFrame) -> DataFrame:
     )
 
 
+def routed_lines(consumption_rows: DataFrame, contract_rows: DataFrame, make_id: MakeId = string_hash_id) -> DataFrame:
+    """Every reading line once, with its ``status``, so that one pass over the feed can store them all.
+
+    ``reading``: contract_id, ts and kwh are set; ``rejected``: an unreadable time
+    or value, with both texts and the reason; ``orphan``: no contract for its key.
+    """
+    lines = _typed_lines(consumption_rows.join(contract_by_key(contract_rows, make_id), "customer_key", "left"))
+    orphan, reading = F.col("contract_id").isNull(), F.col("reason").isNull()
+    return lines.select(
+        F.when(orphan, "orphan").when(reading, "reading").otherwise("rejected").alias("status"),
+        "row_pos", "customer_key", "contract_id",
+        F.when(~orphan & reading, F.col("instant")).alias("ts"), F.when(~orphan & reading, F.col("value")).alias("kwh"),
+        F.when(orphan | ~reading, F.col("ts_text")).alias("ts_text"), F.when(orphan | ~reading, F.col("kwh_text")).alias("kwh_text"),
+        F.when(~orphan, F.col("reason")).alias("reason"))
+
+
 def orphan_feed_keys(consumption_rows: DataFrame, contract_rows: DataFrame) -> DataFrame:
     """Reading-line keys that match no contract line, with their line counts.
 

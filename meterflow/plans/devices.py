@@ -3,20 +3,16 @@
 Store layout under ``store``:
 
 * ``device_readings``: contract, ts, kwh, msg_id, partitioned by ``month``
-  (month of ts); one row per (contract, ts), the smallest msg_id winning
+  (month of ts). Of the rows that share contract and ts, readers take the one
+  with the smallest msg_id, so batches may arrive in any order
 * ``quarantine/device_messages``: resolved messages with an unreadable time
-  or value, with the ``batch`` that saw them
-* ``reports/orphan_device_keys``: customer_key, n_messages per ``batch``
-
-Both reports are versioned tables keyed by ``batch`` but stored flat: a
-replayed batch replaces its own rows, and ``compact_reports`` folds the many
-small per-batch versions of a long-running stream into one.
-* ``progress/device_pull``: the last msg_id each pull covered
+  or value, in one folder per ``batch``
+* ``reports/orphan_device_keys``: customer_key, n_messages, in one folder per ``batch``
+* ``progress/device_pull``: the ids of all messages that pulls have covered
 
 The source table is only read, never modified. Every step is idempotent: a
 batch processed twice adds no reading (candidates are anti-joined with the
-stored instants of the months they touch), and its side reports overwrite
-their own ``batch`` rows.
+stored instants of the months they touch) and no second report.
 """
 
 from __future__ import annotations
@@ -31,14 +27,8 @@ from pyspark.sql.types import DateType, DoubleType, LongType, StringType, Struct
 
 from meterflow.functions.parse import device_instant
 from meterflow.operators import devices
-from meterflow.sources.store import (
-    append_records,
-    compact,
-    publish,
-    read_current,
-    read_table,
-    restrict_to_partitions,
-)
+from meterflow.session import materialize
+from meterflow.sources.store import append_records, read_table, restrict_to_partitions
 
 READINGS = "device_readings"
 QUARANTINE = os.path.join("quarantine", "device_messages")
@@ -55,11 +45,11 @@ STORED_SCHEMA = StructType([
 
 
 def stored_readings(spark: SparkSession, store: str) -> DataFrame:
-    """The stored device readings (contract, ts, kwh, msg_id)."""
+    """The stored device readings (contract, ts, kwh, msg_id), one per contract and instant."""
     table = read_table(spark, os.path.join(store, READINGS), STORED_SCHEMA)
     if table is None:
         table = spark.createDataFrame([], STORED_SCHEMA)
-    return table.select("contract", "ts", "kwh", "msg_id")
+    return devices.first_per_instant(table)
 
 
 def store_batch(spark: SparkSession, rows: DataFrame, contract_docs: DataFrame, store: str,
@@ -85,67 +75,60 @@ def _store_extracted(spark: SparkSession, extracted: DataFrame, contract_docs: D
     path = os.path.join(store, READINGS)
     existing = read_table(spark, path, STORED_SCHEMA)
     if existing is not None:
-        known = restrict_to_partitions(existing, candidates, ("month",)).select("month", "contract", "ts")
-        candidates = candidates.join(known, ["month", "contract", "ts"], "left_anti")
+        known = restrict_to_partitions(existing, candidates, ("month",)).alias("known")
+        same = [F.col(f"known.{c}") == F.col(f"new.{c}") for c in ("month", "contract", "ts")]
+        candidates = candidates.alias("new").join(known, [*same, F.col("known.msg_id") <= F.col("new.msg_id")], "left_anti")
     added = append_records(candidates.select("contract", "ts", "kwh", "msg_id", "month"), path, ("month",))
 
-    tag = F.lit(batch).alias("batch")
-    publish(devices.rejected_device_messages(resolved).select("*", tag), os.path.join(store, QUARANTINE), ())
-    publish(devices.orphan_device_keys(extracted, contract_docs).select("*", tag), os.path.join(store, ORPHANS), ())
+    _report_once(spark, devices.rejected_device_messages(resolved), os.path.join(store, QUARANTINE), batch)
+    _report_once(spark, devices.orphan_device_keys(extracted, contract_docs), os.path.join(store, ORPHANS), batch)
     return added
 
 
+def _report_once(spark: SparkSession, rows: DataFrame, path: str, batch: str) -> None:
+    """Write a batch's report to its own folder, unless an earlier attempt did."""
+    folder = os.path.join(path, f"batch={batch}")
+    written = read_table(spark, folder, rows.schema)
+    if written is None or written.isEmpty():
+        append_records(rows, folder)
+
+
 QUARANTINE_SCHEMA = StructType([StructField("msg_id", LongType())] + [
     StructField(name, StringType()) for name in ("contract", "ts_text", "consumption", "reason", "batch")])
 ORPHANS_SCHEMA = StructType([
     StructField("customer_key", StringType()), StructField("n_messages", LongType()),
     StructField("batch", StringType())])
-REPORT_KEYS = ("batch",)
+PROGRESS_SCHEMA = StructType([StructField("msg_id", LongType())])
 
 
 def quarantined_messages(spark: SparkSession, store: str) -> DataFrame | None:
-    """Current rows of the device-message quarantine."""
-    return read_current(spark, os.path.join(store, QUARANTINE), QUARANTINE_SCHEMA, (), REPORT_KEYS)
+    """Rows of the device-message quarantine."""
+    return read_table(spark, os.path.join(store, QUARANTINE), QUARANTINE_SCHEMA)
 
 
 def orphan_reports(spark: SparkSession, store: str) -> DataFrame | None:
-    """Current per-batch orphan key counts."""
-    return read_current(spark, os.path.join(store, ORPHANS), ORPHANS_SCHEMA, (), REPORT_KEYS)
-
-
-def compact_reports(spark: SparkSession, store: str) -> None:
-    """Fold the per-batch versions of both reports into one version each."""
-    compact(spark, os.path.join(store, QUARANTINE), QUARANTINE_SCHEMA, (), REPORT_KEYS)
-    compact(spark, os.path.join(store, ORPHANS), ORPHANS_SCHEMA, (), REPORT_KEYS)
-
-
-def _last_pulled(spark: SparkSession, store: str) -> int | None:
-    progress = read_table(spark, os.path.join(store, PROGRESS))
-    if progress is None:
-        return None
-    return progress.agg(F.max("last_msg_id")).first()[0]
+    """Orphan key counts of every batch."""
+    return read_table(spark, os.path.join(store, ORPHANS), ORPHANS_SCHEMA)
 
 
 def pull_new_device_rows(spark: SparkSession, device_rows: DataFrame, contract_docs: DataFrame,
                          store: str) -> DataFrame:
     """Load the device rows not loaded by earlier pulls; return the stored table.
 
-    The pull's upper bound is fixed first (the largest msg_id present now),
-    so rows arriving during the pull wait for the next one. Progress is
+    Rows may be committed late with smaller ids than rows already loaded, so
+    every covered id is kept, not just the largest. The rows to load are saved
+    first: those that arrive during the pull wait for the next one. Progress is
     recorded only after the rows are stored; a pull that fails half-way is
-    simply repeated, and the stored-instant check makes that harmless.
+    simply repeated.
     """
-    last = _last_pulled(spark, store)
-    pending = device_rows if last is None else device_rows.where(F.col("msg_id") > F.lit(last))
-    upper = pending.agg(F.max("msg_id")).first()[0]
-    if upper is None:
-        return stored_readings(spark, store)
-    batch_rows = pending.where(F.col("msg_id") <= F.lit(upper))
-    store_batch(spark, batch_rows, contract_docs, store, f"pull-{upper}")
-    marker = spark.createDataFrame(
-        [(upper, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))],
-        "last_msg_id bigint, pulled_at timestamp")
-    append_records(marker, os.path.join(store, PROGRESS))
+    progress = os.path.join(store, PROGRESS)
+    covered = read_table(spark, progress, PROGRESS_SCHEMA)
+    pending = materialize(spark, device_rows if covered is None else device_rows.join(covered, "msg_id", "left_anti"))
+    rows = pending.agg(F.count("msg_id").alias("n"), F.bit_xor(F.xxhash64("msg_id")).alias("ids")).first()
+    if rows["n"]:
+        # The same rows make the same name, so a repeated pull does not report twice.
+        store_batch(spark, pending, contract_docs, store, f"pull-{rows['n']}-{rows['ids'] % 2**64:x}")
+        append_records(pending.select("msg_id"), progress)
     return stored_readings(spark, store)
 
 
@@ -159,5 +142,5 @@ def pull_device_rows_since(spark: SparkSession, device_rows: DataFrame, contract
     if since.tzinfo is None:
         since = since.replace(tzinfo=dt.timezone.utc)
     recent = device_rows.where(device_instant("ts") >= F.lit(since))
-    store_batch(spark, recent, contract_docs, store, f"since-{since.isoformat()}")
+    store_batch(spark, recent, contract_docs, store, f"since-{since.astimezone(dt.timezone.utc):%Y%m%dT%H%M%S.%f}")
     return stored_readings(spark, store)

@@ -1,37 +1,26 @@
-"""Sinks of the Parquet store. Nothing in the store is ever deleted.
+"""Sinks of the Parquet store. Nothing stored is ever deleted or replaced.
 
 * ``append_records``: bulk append with no existence check.
 * ``insert_if_absent``: keeps the first row per key (by an ordering column),
   skips keys already stored, and appends the rest. Existing rows are never
   updated, so repeating a load adds nothing. It assumes one writer at a time.
-* ``publish`` / ``add_version`` / ``read_current``: tables whose content is
-  replaced (rebuilds, merges, per-batch reports) are kept as versions. Each
-  write goes to a new folder ``v=<time>-<kind>`` and is then recorded in the
-  table's ``_versions`` list; readers only see recorded versions, so a write
-  that fails half-way is invisible. A ``full`` version supersedes every older
-  one, a ``replace`` version supersedes older content of the partitions it
-  covers, and an ``add`` version adds rows on top. Superseded versions stay on
-  disk until an operator removes them; the newest version of an old month may be
-  old too, so age alone does not tell.
 
+Rebuilt tables go to a new run folder (see ``session.run_folder``), whose path is
+then handed to the readers: they see either the old run or the new one, whole.
+
+Rows of a partitioned table are gathered by folder before they are written, so
+that a folder gets a few files of good size, however many tasks computed them.
 Writes are counted with ``DataFrame.observe`` so no second pass is needed.
 """
 
 from __future__ import annotations
 
-import os
-import time
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-VERSIONS = "_versions"
-VERSION = "v"
-FULL, REPLACE, ADD = "full", "replace", "add"
+from pyspark.sql.types import StructType
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
@@ -49,6 +38,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType | None = None)
 
 def _write(df: DataFrame, path: str, mode: str, partition_by: Sequence[str] = ()) -> int:
     observation = Observation()
+    if partition_by:  # adaptive execution splits large folders again and joins small ones
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
     if partition_by:
@@ -84,25 +75,6 @@ def insert_if_absent(spark: SparkSession, df: DataFrame, path: str, key: Sequenc
     return _write(fresh, path, "append", partition_by)
 
 
-def _publish_version(df: DataFrame, path: str, partition_by: Sequence[str], kind: str) -> int:
-    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
-    rows = _write(df, os.path.join(path, f"{VERSION}={version}"), "errorifexists", partition_by)
-    marker = df.sparkSession.createDataFrame([(version,)], StructType([StructField(VERSION, StringType())]))
-    _write(marker, os.path.join(path, VERSIONS), "append")
-    return rows
-
-
-def publish(df: DataFrame, path: str, partition_by: Sequence[str], full: bool = False) -> int:
-    """Record ``df`` as the new content of the partitions it covers or, with
-    ``full``, of the whole table. Returns the number of rows written."""
-    return _publish_version(df, path, partition_by, FULL if full else REPLACE)
-
-
-def add_version(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
-    """Record ``df`` as rows added to the table's current content."""
-    return _publish_version(df, path, partition_by, ADD)
-
-
 def restrict_to_partitions(table: DataFrame, touched: DataFrame, parts: Sequence[str]) -> DataFrame:
     """Rows of ``table`` in the partitions listed by ``touched`` (columns ``parts``).
 
@@ -112,60 +84,3 @@ def restrict_to_partitions(table: DataFrame, touched: DataFrame, parts: Sequence
     """
     folder = F.concat_ws("/", *[F.col(p).cast("string") for p in parts])
     return table.where(folder.isin([r[0] for r in touched.select(folder).distinct().collect()]))
-
-
-def read_current(spark: SparkSession, path: str, schema: StructType,
-                 partition_by: Sequence[str] = (), keys: Sequence[str] | None = None,
-                 touched: DataFrame | None = None) -> DataFrame | None:
-    """The current content of a versioned table, or None when nothing is recorded.
-
-    With ``touched``, only that of the partitions it has rows in.
-
-    ``schema`` lists the table's columns including ``partition_by`` (its
-    folder levels). ``keys`` are the columns a ``replace`` version is keyed
-    by; they default to the folder levels but may be plain columns, so a
-    table can be keyed finely while stored flat. The list of recorded
-    versions is small (one row per write).
-    """
-    keys = tuple(partition_by if keys is None else keys)
-    recorded = read_table(spark, os.path.join(path, VERSIONS))
-    if recorded is None:
-        return None
-    versions = sorted(r[0] for r in recorded.collect())
-    fulls = [v for v in versions if v.endswith(f"-{FULL}")]
-    live = [v for v in versions if v >= (fulls[-1] if fulls else "")]
-    data = (
-        spark.read.schema(StructType(list(schema.fields) + [StructField(VERSION, StringType())]))
-        .parquet(path)
-        .where(F.col(VERSION).isin(live))
-    )
-    if touched is not None:
-        data = restrict_to_partitions(data, touched, partition_by)
-    version, added = F.col(VERSION), F.col(VERSION).endswith(f"-{ADD}")
-    if not keys:
-        whole = max((v for v in live if not v.endswith(f"-{ADD}")), default="")
-        return data.where((version == whole) | (added & (version > whole))).drop(VERSION)
-    floors = (
-        data.where(~added).groupBy(*keys).agg(F.max(VERSION).alias("_floor"))
-    )
-    if set(keys) <= set(partition_by):  # one row per folder, so never large
-        floors = F.broadcast(floors)
-    floor = F.col("_floor")
-    return (
-        data.join(floors, list(keys), "left")
-        .where((version == floor) | (added & (floor.isNull() | (version > floor))))
-        .drop(VERSION, "_floor")
-    )
-
-
-def compact(spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = (),
-            keys: Sequence[str] | None = None) -> int:
-    """Record a table's current content as one ``full`` version.
-
-    Later reads then look at that version and newer ones only, however many
-    small versions came before (nothing is deleted). Returns the rows kept.
-    """
-    current = read_current(spark, path, schema, partition_by, keys)
-    if current is None:
-        return 0
-    return publish(current, path, partition_by, full=True)

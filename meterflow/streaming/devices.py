@@ -7,9 +7,10 @@ messages are always accepted (there is no watermark), and a batch replayed
 after a failure adds nothing.
 
 ``hourly_device_means`` follows the stored readings as a second stream. Each
-batch computes the months it has readings for anew from all their stored
-readings, so a late reading updates its hour whatever its delay, no state
-grows with time, and a batch run again changes nothing.
+batch computes the contract-hours it has readings for anew from all their stored
+readings and adds the new means; readers take the newest mean of an hour. So a
+late reading updates its hour whatever its delay, no state grows with time, and
+a batch run again changes nothing.
 """
 
 from __future__ import annotations
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType, TimestampType
 
+from meterflow.functions.periods import hour_of
+from meterflow.operators.devices import first_per_instant
 from meterflow.operators.rollups import avg_hour
-from meterflow.plans.devices import READINGS, STORED_SCHEMA, compact_reports, store_batch
+from meterflow.plans.devices import READINGS, STORED_SCHEMA, store_batch
 from meterflow.sources import schemas
-from meterflow.sources.store import publish, read_current, read_table, restrict_to_partitions
+from meterflow.sources.store import append_records, read_table, restrict_to_partitions
 
 HOURLY = "device_hourly"
 
@@ -32,6 +35,7 @@ HOURLY_SCHEMA = StructType([
     StructField("contract", StringType()),
     StructField("period", TimestampType()),
     StructField("value", DoubleType()),
+    StructField("computed_at", TimestampType()),
     StructField("month", DateType()),
 ])
 
@@ -42,14 +46,12 @@ def _trigger(writer, available_now: bool, interval: str):
 
 def ingest_device_stream(spark: SparkSession, source: str, contract_docs_path: str, store: str,
                          checkpoint: str, available_now: bool = True, interval: str = "5 minutes",
-                         files_per_batch: int | None = None, glob: str | None = None,
-                         compact_every: int | None = 288) -> StreamingQuery:
+                         files_per_batch: int | None = None, glob: str | None = None) -> StreamingQuery:
     """Start the ingestion stream from the Parquet files under ``source``.
 
     ``glob`` restricts the files read (``pathGlobFilter``). With
     ``available_now`` the stream processes what is there and stops; otherwise
-    it polls every ``interval``. Every ``compact_every`` batches (a day of
-    5-minute batches by default) the per-batch reports are compacted.
+    it polls every ``interval``.
     """
     reader = spark.readStream.schema(schemas.DEVICE_MESSAGES)
     if files_per_batch:
@@ -61,8 +63,6 @@ def ingest_device_stream(spark: SparkSession, source: str, contract_docs_path: s
     def process(batch: DataFrame, batch_id: int) -> None:
         contracts = spark.read.schema(schemas.CONTRACT_DOCS).parquet(contract_docs_path)
         store_batch(spark, batch, contracts, store, f"stream-{batch_id}")
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_reports(spark, store)
 
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
@@ -74,9 +74,12 @@ def hourly_device_means(spark: SparkSession, store: str, checkpoint: str,
     source = os.path.join(store, READINGS)
 
     def renew(batch: DataFrame, batch_id: int) -> None:
-        readings = restrict_to_partitions(read_table(spark, source, STORED_SCHEMA), batch, ("month",))
-        hours = avg_hour(readings).withColumn("month", F.trunc("period", "month").cast("date"))
-        publish(hours, os.path.join(store, HOURLY), ("month",))
+        touched = batch.select("contract", hour_of("ts").alias("hour")).distinct()
+        readings = restrict_to_partitions(read_table(spark, source, STORED_SCHEMA), batch, ("month",)).withColumn(
+            "hour", hour_of("ts")).join(touched, ["contract", "hour"], "left_semi")
+        hours = avg_hour(first_per_instant(readings)).withColumns({
+            "computed_at": F.current_timestamp(), "month": F.trunc("period", "month").cast("date")})
+        append_records(hours, os.path.join(store, HOURLY), ("month",))
 
     writer = (
         spark.readStream.schema(STORED_SCHEMA).parquet(source)
@@ -88,7 +91,7 @@ def hourly_device_means(spark: SparkSession, store: str, checkpoint: str,
 
 def hourly_means(spark: SparkSession, store: str) -> DataFrame:
     """contract, period, value of the hourly table kept by ``hourly_device_means``."""
-    table = read_current(spark, os.path.join(store, HOURLY), HOURLY_SCHEMA, ("month",))
+    table = read_table(spark, os.path.join(store, HOURLY), HOURLY_SCHEMA)
     if table is None:
         table = spark.createDataFrame([], HOURLY_SCHEMA)
-    return table.select("contract", "period", "value")
+    return table.groupBy("contract", "period").agg(F.max_by("value", "computed_at").alias("value"))

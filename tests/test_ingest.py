@@ -162,7 +162,8 @@ def test_import_law_and_repeat(spark, small_root):
         assert row["lines_read"] == row["written"] + row["duplicates"] + row["orphans"] + row["rejected"]
     assert imports.merge_consumers(spark, t.consumer_rows, store) == 0
     assert imports.merge_contracts(spark, t.contract_rows, store) == 0
-    assert read_table(spark, os.path.join(store, "quarantine", "feed_rows")).count() == summary["readings"]["rejected"]
+    assert imports.stored_lines(spark, store, "rejected").count() == summary["readings"]["rejected"]
+    assert imports.stored_lines(spark, store, "orphan").count() == summary["readings"]["orphans"]
 
 
 # Made-up feed lines. The e-mails "Aa" and "BB" have the same 32-bit hash.
@@ -181,9 +182,13 @@ def test_wider_ids_keep_colliding_consumers_apart(spark):
 def test_strict_load_stops_at_an_unreadable_line(spark, small_root):
     t = Tables(spark, small_root)
     store = scratch()
-    with pytest.raises(Exception, match="has a bad_(time|value)"):
-        imports.import_dataset(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store, on_invalid="fail")
-    assert not list(Path(store, "readings").rglob("*.parquet"))
+    with pytest.raises(imports.RefusedFeed, match="has a bad_(time|value)"):
+        imports.strict_import(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, store)
+    assert not Path(store, imports.LINES).exists() and imports.merge_consumers(spark, t.consumer_rows, store) == 0
+    clean = t.consumption_rows.where("ts rlike '^2024.*Z$' and kwh rlike '^[0-9]+$'")
+    rows = imports.strict_import(spark, t.consumer_rows, t.contract_rows, clean, store).collect()
+    assert [r["status"] for r in rows] == ["loaded"] * 3
+    assert rows[2]["written"] == imports.stored_lines(spark, store, "reading").count() > 0
 
 
 @pytest.mark.parametrize("name", ["rejected_readings", "rejected_feed_rows"])
@@ -195,17 +200,18 @@ def test_rejected_rows_are_read_from_their_quarantine(spark, small_root, name):
     assert all("/quarantine/" in path for path in kept.inputFiles())
 
 
-def test_pulls_are_incremental_and_idempotent(spark, small_root):
+@pytest.mark.parametrize("first", ["msg_id <= 150", "msg_id % 2 = 1", "msg_id > 150"])
+def test_pulls_may_cover_the_rows_in_any_order(spark, small_root, first):
     t = Tables(spark, small_root)
     store = scratch()
     expected = devices.stored_device_readings(t.device_messages, t.contract_docs)
-    first = t.device_messages.where(F.col("msg_id") <= 150)
-    pulls.pull_new_device_rows(spark, first, t.contract_docs, store)
+    pulls.pull_new_device_rows(spark, t.device_messages.where(first), t.contract_docs, store)
     pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
+    files = sorted(Path(store).rglob("*.parquet"))
     stored = pulls.pull_new_device_rows(spark, t.device_messages, t.contract_docs, store)
     assert sorted(map(tuple, stored.collect())) == sorted(map(tuple, expected.collect()))
-    batch = t.device_messages.where(F.col("msg_id") <= 150)
-    assert pulls.store_batch(spark, batch, t.contract_docs, store, "replay") == 0
+    assert sorted(Path(store).rglob("*.parquet")) == files
+    assert pulls.store_batch(spark, t.device_messages.where(first), t.contract_docs, store, "replay") == 0
 
 
 def _write_parts(spark, df, folder, bounds):
@@ -260,8 +266,6 @@ def test_stream_restart_gives_the_batch_result(spark, small_root):
                   for r in reported.groupBy("customer_key").agg(F.sum("n_messages").alias("n")).collect()}
         assert totals == orphans
 
-    reports_match()
-    pulls.compact_reports(spark, store)
     reports_match()
     # Files are taken one per batch in modification order, so batch 0 held the
     # first staged part; replaying it under the same batch id changes nothing.

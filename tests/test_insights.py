@@ -11,6 +11,7 @@ import pytest
 from support import assert_matches_sql, data_dir
 from meterflow import jobs
 from meterflow.operators import changes, comparisons, coverage, ranks, spikes
+from meterflow.plans import imports
 from pyspark.sql import functions as F
 
 CASES = {
@@ -19,6 +20,9 @@ CASES = {
     "city_savings": (jobs.city_savings, comparisons.CITY_SAVINGS_SQL),
     "city_open_data": (jobs.city_open_data, comparisons.CITY_OPEN_DATA_SQL),
     "trace_to_city": (jobs.trace_to_city, coverage.TRACE_TO_CITY_SQL),
+    "strict_import": (jobs.strict_import, imports.STRICT_IMPORT_SQL),
+    "rekey_people": (jobs.rekey_people, imports.REKEY_PEOPLE_SQL),
+    "import_city_report": (jobs.import_city_report, imports.IMPORT_CITY_REPORT_SQL),
 }
 
 
