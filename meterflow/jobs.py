@@ -23,7 +23,7 @@ from meterflow.operators import (
 )
 from meterflow.plans import consumption as plans_consumption
 from meterflow.plans import devices as device_pulls
-from meterflow.plans import imports, refresh
+from meterflow.plans import backfill, erasure, imports, refresh
 from meterflow.session import configure, materialize, run_folder
 from meterflow.sources.store import append_records
 from meterflow.streaming import devices as streams
@@ -704,3 +704,21 @@ def import_city_report(spark: SparkSession, root: str) -> DataFrame:
     """Each city's monthly consumption, from the raw feed lines to city means."""
     t = _tables(spark, root)
     return imports.import_city_report(spark, t.consumer_rows, t.contract_rows, t.consumption_rows, run_folder(spark, "city-report"))
+
+
+def backfill_device_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Contract-months that gain readings which devices sent but the store lacks, after a nightly rebuild."""
+    t = _tables(spark, root)
+    listed, former = _saved_listed(spark, t), run_folder(spark, "refresh")
+    refresh.refresh_rollups(spark, t.reading_docs, listed, former)
+    return backfill.backfill_device_readings(
+        spark, t.device_messages, t.contract_docs, t.reading_docs, listed, former, run_folder(spark, "backfill"))
+
+
+def erase_people(spark: SparkSession, root: str, emails: list[str]) -> DataFrame:
+    """Rows removed from every table, and from the rollups, at the request of the people with these e-mails."""
+    t = _tables(spark, root)
+    listed, former = _saved_listed(spark, t), run_folder(spark, "refresh")
+    refresh.refresh_rollups(spark, t.reading_docs, listed, former)
+    return erasure.erase_people(spark, {name: t.read(name) for name in erasure.TABLES}, emails, listed, former,
+                                run_folder(spark, "erasure"))
