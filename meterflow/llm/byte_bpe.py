@@ -6,7 +6,7 @@ the ids are those of the whole text.
 
 Odd input: a null text encodes like an empty one, to no ids. Text that looks
 like a special token is ordinary text. Repeated rows are encoded one by one; an
-empty table gives no rows.
+empty table gives no rows. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
+from meterflow.llm.slices import small_slices
+
 # How the vocabulary's authors split text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
@@ -62,7 +64,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, keep_ids: bool = True) -
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(shared.value)
-        for batch in batches:
+        for batch in small_slices(batches):
             rows = {"doc_id": batch.column("doc_id"), "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
             kept = []
             for text in batch.column("text"):

@@ -23,11 +23,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from meterflow.llm.slices import small_slices
 
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-BLOCK_WINDOWS = 2_048
+BLOCK_WINDOWS = 256
 # Most texts per language used for learning, and the characters taken of each.
 TRAINING_TEXTS = 600
 TRAINING_CHARS = 1_000
@@ -125,7 +128,7 @@ def training_sample(labelled: DataFrame, order: Column) -> DataFrame:
     Counting the languages first lets the scan of the texts keep only about as
     many rows as are needed.
     """
-    usable = labelled.where("lang is not null and text is not null and text <> ''").withColumn("place", order)
+    usable = labelled.where("lang is not null and text is not null and text <> ''").select("text", "lang", order.alias("place"))
     counts = usable.groupBy("lang").count()
     share = F.lit(2.0 * TRAINING_TEXTS) / F.col("count")
     drawn = usable.join(F.broadcast(counts), "lang").where(F.pmod("place", F.lit(1_000_003)) / 1_000_003 < share)
@@ -143,11 +146,11 @@ def train_on(sample: DataFrame) -> Network | None:
 
 def identify_languages(docs: DataFrame, network: Network | None) -> DataFrame:
     """``docs`` (with a text column) plus lang_pred and score."""
-    fields = docs.schema.simpleString()[7:-1]
+    schema = StructType(docs.schema.fields + StructType.fromDDL("lang_pred string, score double").fields)
     has_letter = F.coalesce(F.rlike("text", F.lit(r"\p{L}")), F.lit(False))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches):
             has = np.array(batch.column("has_letter").to_pylist(), bool)
             texts = batch.column("text").filter(pa.array(has)).cast(pa.large_binary()).to_pylist()
             names, scores = np.full(len(has), "und", object), np.zeros(len(has))
@@ -158,7 +161,7 @@ def identify_languages(docs: DataFrame, network: Network | None) -> DataFrame:
             columns = dict(zip(batch.schema.names[:-1], batch.columns[:-1]))
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names, pa.string()), "score": scores})
 
-    return docs.withColumn("has_letter", has_letter).mapInArrow(run, f"{fields},lang_pred:string,score:double")
+    return docs.withColumn("has_letter", has_letter).mapInArrow(run, schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

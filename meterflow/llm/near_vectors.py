@@ -6,8 +6,9 @@ shard gets a graph, and every distinct vector searches every shard. A search
 beam that ends full of links is widened until it no longer does, and an audit of
 each shard against exact search widens all its beams until they find what is
 there. Where that takes more than the widest beam, all its vectors are compared.
-Cosines are verified in double precision. Links join into groups, and the
-smallest id of each group is kept.
+Cosines are verified in double precision. Links join into groups, whose vectors
+are compared once more to count the links of each, and the smallest id of each
+group is kept.
 
 Odd input: vectors that are null, empty, zero or hold null or non-finite
 components link with nothing, and so do rows without an id. Rows that share an
@@ -40,7 +41,10 @@ AUDIT_RECALL = 0.99
 # Single-precision cosines may be this much too low; links are verified in double precision.
 ROUNDING = 1e-4
 
-FOUND = "key long, links long, id long, least long"
+# Vectors of one group that one task compares with as many others when links are counted.
+COUNTED_ROWS = 20_000
+
+FOUND = "id long, least long"
 
 
 def usable(vector: Column) -> Column:
@@ -106,14 +110,14 @@ def _audited_beam(graph: Graph, threshold: float) -> int:
 
 def _linker(threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
     def link(nodes: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        nothing = pd.DataFrame({name: pd.Series(dtype="Int64") for name in ("key", "links", "id", "least")})
+        nothing = pd.DataFrame({name: pd.Series(dtype="Int64") for name in ("id", "least")})
         if nodes.empty or queries.empty:
             return nothing
         nodes = nodes.sort_values("key", ignore_index=True)
         width = max(map(len, [*nodes["vector"], *queries["vector"]]))
         exact, asked = _units(nodes["vector"], width), _units(queries["vector"], width)
         graph, singles = Graph(exact.astype(np.float32)), asked.astype(np.float32)
-        keys, ids, copies = (nodes[c].to_numpy() for c in ("key", "id", "copies"))
+        keys, ids = (nodes[c].to_numpy() for c in ("key", "id"))
         query_keys, query_ids = queries["key"].to_numpy(), queries["id"].to_numpy()
         near, beam = threshold - ROUNDING, _audited_beam(graph, threshold)
 
@@ -126,16 +130,62 @@ def _linker(threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataF
             real &= query_keys[query] != keys[node]
             query, node = query[real], node[real]
             if len(query):
-                linked = np.unique(query)
-                out.append(pd.DataFrame({"key": query_keys[linked],
-                                         "links": np.bincount(query, copies[node])[linked]}).astype("Int64"))
                 members, least = group_links(query_ids[query], ids[node])
                 out.append(pd.DataFrame({"id": members, "least": least}).astype("Int64"))
-        return pd.concat(out).reindex(columns=["key", "links", "id", "least"]) if out else nothing
+        return pd.concat(out) if out else nothing
 
     return link
 
 
+def _counter(threshold: float) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+    def count(ones: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        """How many vectors of its own group each one is linked with, here among the given others."""
+        out = [pd.DataFrame({"key": pd.Series(dtype="int64"), "links": pd.Series(dtype="int64")})]
+        rest = dict(list(others.groupby("group")))
+        for group, members in ones.groupby("group"):
+            if (partners := rest.get(group)) is None:
+                continue
+            width = max(map(len, [*members["vector"], *partners["vector"]]))
+            vectors, asked = _units(partners["vector"], width), _units(members["vector"], width)
+            keys, copies, links = partners["key"].to_numpy(), partners["copies"].to_numpy(), np.zeros(len(members), int)
+            for start in range(0, len(members), 256):
+                near = asked[start:start + 256] @ vectors.T >= threshold
+                near &= members["key"].to_numpy()[start:start + 256, None] != keys
+                links[start:start + 256] = near @ copies
+            out.append(pd.DataFrame({"key": members["key"], "links": links}))
+        return pd.concat(out)
+
+    return count
+
+
+def _each_of(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
+
+
+def _count_links(distinct: DataFrame, groups: DataFrame, threshold: float, folder: str) -> DataFrame:
+    """key and links of every distinct vector in a group with others.
+
+    A search may find a link from one of its ends only. Both ends are in one
+    group then, so comparing each group's vectors counts every link twice, once
+    for each end. Large groups are compared part by part.
+    """
+    members = distinct.join(groups.select("id", F.col("component_id").alias("group")), "id").select("key", "vector", "copies", "group")
+    sizes = members.groupBy("group").agg(F.ceil(F.count("*") / COUNTED_ROWS).cast("int").alias("parts"), F.count("*").alias("n"))
+    members.join(sizes.where("n > 1"), "group").withColumn("part", F.pmod(F.xxhash64("key"), "parts").cast("int")).write.parquet(
+        f"{folder}/members")
+    read = distinct.sparkSession.read.parquet
+    tasks = max(MIN_SHARDS, -(-read(f"{folder}/members").count() // COUNTED_ROWS))
+    task = F.when(F.col("parts") > 1, F.col("group")).otherwise(F.pmod(F.xxhash64("group"), F.lit(tasks))).alias("task")
+    large = (F.col("parts") > 1).alias("large")
+    ones = read(f"{folder}/members").select(
+        "key", "vector", "group", large, task, F.col("part").alias("one"), _each_of(F.col("parts")).alias("other"))
+    others = read(f"{folder}/members").select(
+        "key", "vector", "copies", "group", large, task, _each_of(F.col("parts")).alias("one"), F.col("part").alias("other"))
+    by = ["large", "task", "one", "other"]
+    return ones.groupBy(*by).cogroup(others.groupBy(*by)).applyInPandas(_counter(threshold), "key long, links long").groupBy(
+        "key").agg(F.sum("links").alias("others"))
+
+
 def near_duplicate_vectors(vectors: DataFrame, folder: str, threshold: float = 0.9) -> DataFrame:
     """vec_id, n_links (other vectors linked), component_id and kept, one row per row of ``vectors``.
 
@@ -150,21 +200,17 @@ def near_duplicate_vectors(vectors: DataFrame, folder: str, threshold: float = 0
     count = distinct.count()
     shards, blocks = max(MIN_SHARDS, -(-count // SHARD_ROWS)), max(1, -(-count // QUERY_ROWS))
 
-    def each_of(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
-
     shard, block = F.pmod("key", F.lit(shards)), F.pmod(F.xxhash64("key"), F.lit(blocks))
-    nodes = distinct.select("*", shard.cast("int").alias("shard"), each_of(blocks).alias("block"))
-    queries = distinct.select("*", each_of(shards).alias("shard"), block.cast("int").alias("block"))
+    nodes = distinct.select("*", shard.cast("int").alias("shard"), _each_of(F.lit(blocks)).alias("block"))
+    queries = distinct.select("*", _each_of(F.lit(shards)).alias("shard"), block.cast("int").alias("block"))
     (nodes.groupBy("shard", "block").cogroup(queries.groupBy("shard", "block"))
      .applyInPandas(_linker(threshold), FOUND).write.parquet(f"{folder}/found"))
     found = read(f"{folder}/found")
     # Copies of one vector link with each other, and their ids are one group.
     twins = rows.where("key is not null").join(distinct.where("copies > 1").select("key", "id"), "key").select(
         F.col("vec_id").alias("a"), F.col("id").alias("b"))
-    groups = connected_components(found.where("id is not null").select(F.col("id").alias("a"), F.col("least").alias("b"))
-                                  .unionByName(twins), folder)
-    links = found.where("key is not null").groupBy("key").agg(F.sum("links").alias("others"))
+    groups = connected_components(found.select(F.col("id").alias("a"), F.col("least").alias("b")).unionByName(twins), folder)
+    links = _count_links(distinct, groups, threshold, folder)
     per_key = distinct.select("key", "copies").join(links, "key", "left")
     group = F.coalesce("component_id", "vec_id")
     return rows.select("vec_id", "key").join(per_key, "key", "left").join(

@@ -7,12 +7,13 @@ fractional chance, and chances move, three documents at a time, along the
 direction that changes neither the expected words nor the expected number of
 documents, until each is 0 or 1. A few documents per group stay undecided and
 meet in a smaller round. What is left of a source at the end is a small landing
-problem: of all ways to settle it, the one nearest to the target is taken.
+problem: of all ways to settle it, the one nearest to the target is taken, and
+what a very large text still leaves over is made up for by other documents.
 
 Odd input: a null text has no words; documents without words may be taken but
 add nothing. The null source is a source of its own, last in order. Repeated
 rows are sampled one by one. The sample depends only on the rows, so reruns
-agree. An empty table gives no rows.
+agree. An empty table gives no rows. Extra columns are ignored.
 """
 
 from __future__ import annotations
@@ -89,18 +90,33 @@ def land(sizes: np.ndarray, chances: np.ndarray) -> np.ndarray:
     return ways[np.argmin(np.abs(ways @ sizes - chances @ sizes))]
 
 
+def correct(sizes: np.ndarray, taken: np.ndarray, expected: float) -> np.ndarray:
+    """Change single decisions, large documents first, while that brings the words nearer to the expected ones.
+
+    A text too large for the landing to balance is made up for by others.
+    """
+    taken, missing = taken.copy(), expected - taken @ sizes
+    for i in np.argsort(-sizes, kind="stable"):
+        change = sizes[i] if not taken[i] else -sizes[i]
+        if abs(missing - change) < abs(missing):
+            taken[i], missing = 1 - taken[i], missing - change
+    return taken
+
+
 def _balancer(last: bool) -> Callable[[pd.DataFrame], pd.DataFrame]:
     def balance(group: pd.DataFrame) -> pd.DataFrame:
         # Large documents first, so that small ones are left for the landing.
         order = group["size"].where(group["size"] > 0, np.inf)
         group = group.assign(order=order).sort_values(["order", "draw", "row"], ascending=[False, True, True])
         sizes, chances = group["size"].to_numpy("float64"), group["chance"].to_numpy("float64").copy()
+        expected, open_ = chances @ sizes, (chances > 0) & (chances < 1)
         flying = max(len(group) - LANDING_ROWS, 0) if last else len(group)
         chances[:flying] = move_chances(sizes[:flying].tolist(), chances[:flying].tolist(),
                                         group["draw"].to_numpy()[:flying].tolist())
         if last:
             left = np.flatnonzero((chances > 0) & (chances < 1))
             chances[left] = land(sizes[left], chances[left])
+            chances[open_] = correct(sizes[open_], chances[open_], expected - chances[~open_] @ sizes[~open_])
         return group.assign(chance=chances).drop(columns="order")
 
     return balance

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from meterflow.llm import language_id
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -38,6 +39,21 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark, saved):
         ("1", first), ("2", second), ("3", third), ("None", fourth)]
 
 
+def test_further_columns_pass_whatever_their_names(spark, saved, tmp_path):
+    # All texts are made up for the test.
+    names = ("count", "file", "terms", "row", "spans", "place", "score", "taken", "text_key", "a b")
+    rows = [(i, " ".join(f"word{i}{chr(97 + k % 26)}{k}" for k in range(30)), "en", "s", 9, *[f"{n}{i}" for n in names]) for i in range(8)]
+    root = saved("documents", rows, DOCUMENTS + "".join(f", `{n}` string" for n in names))
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, docs, root).write.parquet(str(tmp_path / name))
+        docs = spark.read.parquet(str(tmp_path / name))
+        assert docs.columns == ["doc_id", "text", "lang", "source", "n_chars", *names]
+    left = docs.collect()
+    assert len(left) >= 6 and all(r[n] == f"{n}{r['doc_id']}" for r in left for n in names)
+    assert language_id.document_languages(spark, root).count() == 8
+
+
 def test_whole_and_empty_tables(spark, small_root, saved):
     assert corpus_pipeline.run(spark, small_root).count() > 50
     assert corpus_pipeline.run(spark, saved("documents", [], DOCUMENTS)).count() == 0

@@ -76,8 +76,24 @@ def test_rare_links_are_found(crowd):
     nodes = np.concatenate([random.normal(size=(3000, 128)), beside(middle, 0.98)])
     queries = np.concatenate([beside(nodes[:90], 0.46), random.normal(size=(9000, 128)), beside(middle, 0.98)])
     found = near_vectors._linker(0.45)(table(nodes, 0), table(queries, 10_000))
-    assert found["key"].between(10_000, 10_089).sum() >= 0.99 * 90
-    assert found.loc[found["key"] >= 19_090, "links"].tolist() == [crowd] * crowd
+    assert found["id"].between(10_000, 10_089).sum() >= 0.99 * 90
+    assert found.loc[found["id"] >= 19_090, "least"].tolist() == [3000] * crowd
+
+
+def test_links_count_at_both_ends(spark, saved, monkeypatch):
+    monkeypatch.setattr(near_vectors, "COUNTED_ROWS", 150)
+    random = np.random.default_rng(8)
+    sizes = [*random.integers(1, 9, 1500), 400]
+    vectors = np.repeat(random.normal(size=(len(sizes), 24)), sizes, axis=0)
+    vectors = (vectors + random.normal(size=vectors.shape) * 0.3).astype(np.float32)
+    units = vectors.astype(float)
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    links = (units @ units.T >= 0.9).sum(1) - 1
+    root = saved("embeddings", [(i, v.tolist(), 0) for i, v in enumerate(vectors)], VECTORS)
+    got = {r["vec_id"]: r for r in near_vectors.deduplicated_vectors(spark, root).collect()}
+    missed = sum(got[i]["n_links"] != n for i, n in enumerate(links.tolist()))
+    assert links.sum() > 10_000 and missed <= 0.001 * len(links)
+    assert all((r["n_links"] == 0) <= (r["component_id"] == r["vec_id"]) for r in got.values())
 
 
 def test_components_of_chains_and_stars(spark, tmp_path, monkeypatch):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from meterflow.llm import source_mix
 
@@ -32,6 +34,14 @@ def test_samples_meet_their_targets(spark, tmp_path, monkeypatch):
     assert sorted(map(str, mixed)) == sorted(map(str, again))
 
 
+def test_one_very_large_text_does_not_shift_its_source(spark, tmp_path):
+    rows = [(f"{s}{i}", s, 50 + (i * 7919) % 311) for s in "abcdef" for i in range(400)] + [(f"large {s}", s, 20_000) for s in "abcdef"]
+    mixed = source_mix.sample_sources(spark.createDataFrame(rows, ROWS), str(tmp_path / "run")).collect()
+    for source in "abcdef":
+        own = [r for r in mixed if r["source"] == source]
+        assert sum(r["taken"] * r["size"] for r in own) == pytest.approx(own[0]["target"], rel=0.002)
+
+
 def test_chances_hold_on_average():
     sizes, kept = [9.0, 5.0, 4.0, 2.0, 1.0], [0.0] * 5
     for a in range(200):
@@ -45,6 +55,13 @@ def test_chances_hold_on_average():
 
 def test_whole_and_empty_tables(spark, small_root, saved):
     rows = source_mix.mixed_documents(spark, small_root).collect()
-    assert len({r["doc_id"] for r in rows}) == len(rows) > 0
+    texts = dict(spark.read.parquet(f"{small_root}/documents.parquet").select("doc_id", "text").collect())
+    sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts.items()}
+    assert {r["doc_id"]: r["size"] for r in rows} == sizes and len(rows) == len(sizes)
+    for source in {r["source"] for r in rows}:
+        own = [r for r in rows if r["source"] == source]
+        assert {r["source_size"] for r in own} == {sum(r["size"] for r in own)}
+        assert sum(r["taken"] for r in own) == pytest.approx(own[0]["target"], rel=0.05)
+        assert all(r["taken"] in [k * r["size"] for k in range(4)] for r in own)
     root = saved("documents", [], "doc_id long, text string, lang string, source string, n_chars long")
     assert source_mix.mixed_documents(spark, root).count() == 0
