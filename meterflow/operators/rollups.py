@@ -84,7 +84,9 @@ def _level(frame: DataFrame, column: str) -> DataFrame:
 
 
 def avg_day(typed: DataFrame, contracts: DataFrame | None = None) -> DataFrame:
-    """Mean of the raw readings per contract and day."""
+    """Mean of the raw readings per contract and day: without a choice of contracts, in one exchange by both."""
+    if contracts is None:
+        return typed.groupBy("contract", day_of("ts").alias("period")).agg(F.avg("kwh").alias("value"))
     return _level(daily(typed, contracts), "avg_value")
 
 
