@@ -5,12 +5,13 @@ with that address. The corpus tells how strongly a word reveals a protected
 value: of all the places where the word stands, the share that lies next to the
 value. When that share leaves at most ``max_doubt_bits`` of uncertainty, and the
 pair is seen in enough different surroundings (so copies of one text prove
-nothing), the word is a disclosure: it counts as personal data everywhere in
-the texts that hold the value.
+nothing), the word is a disclosure: it counts as personal data wherever it
+stands, also in texts that do not hold the value, since it gives it away there too.
 
 Odd input: a null or empty text has no spans and stays as it is. Repeated rows
 each get their own spans. Positions count code points, the end is exclusive.
-An empty table gives no rows. Extra columns are kept.
+An empty table gives no rows. Extra columns are kept, except that a column called
+``spans`` is replaced.
 """
 
 from __future__ import annotations
@@ -101,23 +102,25 @@ def disclosing_terms(found: DataFrame, texts: DataFrame, folder: str, window: in
 def find_personal_data(docs: DataFrame, folder: str, **limits) -> DataFrame:
     """``docs`` with a column ``spans``: base spans and disclosing terms of each text.
 
-    The texts that hold base spans, and the terms found for them, are written
-    under ``folder``. ``limits`` are those of ``disclosing_terms``.
+    The texts that hold base spans, the disclosing terms, and the terms of each
+    text are written under ``folder``. ``limits`` are those of ``disclosing_terms``.
     """
     read = docs.sparkSession.read.parquet
-    docs = docs.withColumn("spans", base_spans(F.col("text")))
+    columns = [c for c in docs.columns if c != "spans"]
+    others = F.struct(*[F.col(f"`{c}`") for c in columns if c != "text"]).alias("others")
+    docs = docs.select("text", others, base_spans(F.col("text")).alias("spans"))
     docs.where("size(spans) > 0").select("text", "spans").write.parquet(f"{folder}/found")
     found = read(f"{folder}/found")
-    terms = disclosing_terms(found, docs.select("text"), folder, **limits)
-    (found.select(F.xxhash64("text").alias("text_key"), F.explode("spans.hit").alias("hit")).distinct()
-     .join(terms, "hit").groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
-     .write.parquet(f"{folder}/terms"))
-    docs = docs.withColumn("text_key", F.when(F.size("spans") > 0, F.xxhash64("text"))).join(
-        read(f"{folder}/terms"), "text_key", "left")
+    disclosing_terms(found, docs.select("text"), folder, **limits).select("term").distinct().write.parquet(f"{folder}/terms")
+    words = F.explode(F.array_distinct(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))).alias("term")
+    (docs.select(F.xxhash64("text").alias("text_key"), words).join(read(f"{folder}/terms"), "term")
+     .groupBy("text_key").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+     .write.parquet(f"{folder}/terms_of_texts"))
+    docs = docs.withColumn("text_key", F.xxhash64("text")).join(read(f"{folder}/terms_of_texts"), "text_key", "left")
     pattern = F.concat(F.lit(r"(?<![\p{L}\p{N}])(?:"), F.array_join("terms", "|"), F.lit(r")(?![\p{L}\p{N}])"))
     more = F.array_sort(F.concat("spans", _matches(F.col("text"), pattern, "term", len(PATTERNS))))
-    return docs.withColumn("spans", F.when(F.col("terms").isNull(), F.col("spans")).otherwise(more)).drop(
-        "text_key", "terms")
+    return docs.select(*[F.col("text") if c == "text" else F.col("others")[c].alias(c) for c in columns],
+                       F.when(F.col("terms").isNull(), F.col("spans")).otherwise(more).alias("spans"))
 
 
 def redacted(text: Column, spans: Column) -> Column:

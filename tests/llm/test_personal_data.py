@@ -86,6 +86,18 @@ def test_a_name_that_gives_an_address_away_is_found_and_removed(spark, tmp_path)
     assert cleaned.count("wrote from home") == 9
 
 
+def test_a_name_is_also_found_where_its_address_is_missing_and_further_columns_stay(spark, tmp_path):
+    texts = [f"{a} Zebulon wrote from zeb@mail.example.com" for a in ("one", "red", "sun", "salt")]
+    texts += ["wrote from home"] * 9 + ["Zebulon came home", "", None]
+    docs = spark.createDataFrame([("a", t, "b", "c") for t in texts], "hit string, text string, terms string, text_key string")
+    found = personal_data.find_personal_data(docs, str(tmp_path / "run"))
+    assert found.columns == [*docs.columns, "spans"]
+    assert {(r["hit"], r["terms"], r["text_key"]) for r in found.collect()} == {("a", "b", "c")}
+    cleaned = [r[0] for r in found.select(personal_data.redacted(F.col("text"), F.col("spans"))).collect()]
+    assert "<term> came home" in cleaned and "one <term> wrote from <email>" in cleaned
+    assert len(cleaned) == len(texts) and {"", None} <= set(cleaned)
+
+
 def test_copies_prove_nothing(spark, tmp_path):
     docs = spark.createDataFrame([("Zebulon wrote from zeb@mail.example.com",)] * 9, "text string")
     found = personal_data.find_personal_data(docs, str(tmp_path / "run"))
