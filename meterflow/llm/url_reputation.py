@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterflow.session import materialize
+
 # (verdict, host/path) rules of the registered query.
 PATH_RULES = (
     ("allow", "com/"),
@@ -115,7 +117,8 @@ def host_reputation(pages: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.max(F.col("bad").cast("int")).alias("bad"))
     last_two = F.substring_index("host", ".", -2)
     two_part = last_two.isin(TWO_PART_SUFFIXES)
-    hosts = (pages.join(labelled, "page_id", "left")
+    # Saved, since every level's prior is estimated from these counts before the next one is.
+    hosts = materialize(pages.sparkSession, pages.join(labelled, "page_id", "left")
              .groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
              .withColumn("domain", F.when(two_part, F.substring_index("host", ".", -3)).otherwise(last_two))
              .withColumn("suffix", F.when(two_part, last_two).otherwise(F.substring_index("host", ".", -1))))
