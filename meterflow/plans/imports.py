@@ -32,6 +32,8 @@ from meterflow.sources.store import append_records, insert_if_absent, read_table
 
 LINES = "feed_lines"
 ORPHANS = os.path.join("reports", "orphan_feed_keys")
+LINES_SCHEMA = ("row_pos long, customer_key string, contract_id string, ts timestamp, kwh double, ts_text string, "
+                "kwh_text string, reason string, status string, month date")
 CONSUMER_KEY = ("consumer_id",)
 CONTRACT_KEY = ("contract_id",)
 
@@ -60,19 +62,19 @@ def stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
 
 
 def stored_lines(spark: SparkSession, store: str, status: str) -> DataFrame:
-    """The stored reading lines of one status."""
-    return spark.read.parquet(os.path.join(store, LINES)).where(F.col("status") == status).drop("status")
+    """The stored reading lines of one status; an empty feed leaves a folder without files."""
+    return spark.read.schema(LINES_SCHEMA).parquet(os.path.join(store, LINES)).where(F.col("status") == status).drop("status")
 
 
 def _store_lines(lines: DataFrame, store: str) -> dict[str, int]:
     """Store routed lines and report the keys without a contract; returns the lines written by status."""
-    spark, counted = lines.sparkSession, Observation()
-    counts = [F.count_if(F.col("status") == status).alias(status) for status in ("reading", "rejected", "orphan")]
+    spark, counted, statuses = lines.sparkSession, Observation(), ("reading", "rejected", "orphan")
+    counts = [F.count_if(F.col("status") == status).alias(status) for status in statuses]
     append_records(lines.withColumn("month", F.trunc("ts", "month")).observe(counted, *counts),
                    os.path.join(store, LINES), ("status", "month"))
     keys = stored_lines(spark, store, "orphan").groupBy("customer_key").agg(F.count(F.lit(1)).alias("n_rows"))
     append_records(keys, os.path.join(store, ORPHANS, f"load={uuid.uuid4().hex}"))
-    return counted.get
+    return {status: counted.get.get(status) or 0 for status in statuses}
 
 
 def import_dataset(spark: SparkSession, consumer_rows: DataFrame, contract_rows: DataFrame,

@@ -12,7 +12,6 @@ sys.path.insert(0, os.path.dirname(HERE))
 sys.path.insert(0, HERE)
 
 
-
 @pytest.fixture(scope="session")
 def spark():
     from support import make_session
