@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.session import run_folder
+from meterflow.sources.store import read_table
 
 SLOTS = 4096
 ROW_OVERHEAD = 8
@@ -75,6 +76,19 @@ def read_slot_map(spark: SparkSession, path: str, version: int | None = None) ->
     return saved.where(F.col("version") == F.lit(version)).select("virtual_slot", "shard")
 
 
+def edit_slot_map(spark: SparkSession, slot_bytes: dict[int, int], shards: int, path: str) -> DataFrame:
+    """Balance the newest map at ``path`` for the current bytes per slot and save it as the next version.
+
+    Without an earlier map this makes the first one. Slots that hold nothing now
+    keep their shard. It assumes one writer at a time.
+    """
+    saved = read_table(spark, path)
+    last = saved.agg(F.max("version")).first()[0] if saved is not None else None
+    current = dict(read_slot_map(spark, path, last).collect()) if last else {}
+    save_slot_map(spark, rebalance(dict.fromkeys(current, 0) | slot_bytes, shards, current), path, (last or 0) + 1)
+    return read_slot_map(spark, path, (last or 0) + 1)
+
+
 def place_records(spark: SparkSession, slotted: DataFrame, slot_map: DataFrame) -> DataFrame:
     """Add each record's shard and its position there, counted from 0 without gaps.
 
@@ -91,15 +105,18 @@ def place_records(spark: SparkSession, slotted: DataFrame, slot_map: DataFrame)
         "position", F.col("first_position") + F.col("place") - 1).drop("first_position", "place")
 
 
-def sharded_documents(spark: SparkSession, root: str, shards: int = 24) -> DataFrame:
-    """Every document's shard of near-equal bytes and its place there."""
+def sharded_documents(spark: SparkSession, root: str, shards: int = 24, slot_map: str | None = None) -> DataFrame:
+    """Every document's shard of near-equal bytes and its place there.
+
+    ``slot_map`` is the folder of a map that outlives the run: it is edited, so
+    that few documents change their shard from one run to the next.
+    """
     folder = run_folder(spark, "sharding")
     with_slots(spark.read.parquet(f"{root}/documents.parquet")).write.parquet(f"{folder}/slotted")
     slotted = spark.read.parquet(f"{folder}/slotted")
     # At most SLOTS rows reach the driver, whatever the table's size.
     slot_bytes = {r[0]: r[1] for r in slotted.groupBy("virtual_slot").agg(F.sum("size")).collect()}
-    save_slot_map(spark, rebalance(slot_bytes, shards), f"{folder}/slot_map", version=1)
-    placed = place_records(spark, slotted, read_slot_map(spark, f"{folder}/slot_map"))
+    placed = place_records(spark, slotted, edit_slot_map(spark, slot_bytes, shards, slot_map or f"{folder}/slot_map"))
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
         F.col("position").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")

@@ -48,3 +48,25 @@ def test_versions_stay_readable(spark, tmp_path):
     sharding.save_slot_map(spark, {0: 0, 1: 2}, path, version=2)
     assert dict(sharding.read_slot_map(spark, path).collect()) == {0: 0, 1: 2}
     assert dict(sharding.read_slot_map(spark, path, version=1).collect()) == {0: 0, 1: 1}
+
+
+def test_a_lasting_map_is_edited_for_one_more_shard(spark, small_root, tmp_path):
+    path = str(tmp_path / "map")
+
+    def shard_of(shards):
+        rows = sharding.sharded_documents(spark, small_root, shards, slot_map=path).collect()
+        loads = [sum(r["size"] for r in rows if r["shard"] == shard) for shard in range(shards)]
+        assert max(loads) - min(loads) < 0.05 * sum(loads)
+        return {r["doc_id"]: r["shard"] for r in rows}
+
+    first, again, grown = shard_of(4), shard_of(4), shard_of(5)
+    assert again == first
+    moved = [i for i in first if grown[i] != first[i]]
+    assert 0 < len(moved) < 0.4 * len(first)
+    assert sorted(r[0] for r in spark.read.parquet(path).select("version").distinct().collect()) == [1, 2, 3]
+
+
+def test_slots_without_records_keep_their_shard(spark, tmp_path):
+    path = str(tmp_path / "map")
+    first = dict(sharding.edit_slot_map(spark, {0: 5, 1: 5, 2: 5}, 3, path).collect())
+    assert dict(sharding.edit_slot_map(spark, {0: 5, 1: 5}, 3, path).collect()) == first
