@@ -80,6 +80,28 @@ def test_cheapest_cut_among_all():
         assert changes.cheapest_cut(levels, 3) == min((cut for cost, cut in cuts if cost <= cheapest), key=lambda cut: cut[::-1])
 
 
+def test_lasting_changes_cut_many_contracts_at_once(spark):
+    draw = np.random.default_rng(8)
+    levels = {f"c{i}": np.repeat([1.0, 4.0], n)[:2 * n - i % 2] + draw.random(2 * n - i % 2) / 9 for i, n in enumerate([1, 4, 3, 9, 20, 20])}
+    start = np.datetime64("2024-01-01")
+    rows = [(c, (start + day).item(), float(x)) for c, values in levels.items() for day, x in enumerate(values)]
+    days = spark.createDataFrame(rows, "contract string, period date, value double")
+    means = {p: np.mean([x for _, q, x in rows if q == p]) for _, p, _ in rows}
+    relative = {c: np.array([x / means[p] for d, p, x in rows if d == c]) for c in levels}
+    wanted = sorted((c, (start + first).item()) for c in levels for first in changes.cheapest_cut(relative[c], 3))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, 7)  # contracts go on from batch to batch
+    try:
+        found = changes.lasting_changes(days, 3)
+        assert sorted((r["contract"], r["first_day"]) for r in found.collect()) == wanted
+        assert {r["contract"]: r["n"] for r in found.groupBy("contract").agg(F.sum("n_days").alias("n")).collect()} == {
+            c: len(x) for c, x in levels.items()}
+    finally:
+        spark.conf.set(key, before)
+    assert "FlatMapGroupsInPandas" not in found._jdf.queryExecution().toString()  # no Python call for every contract
+
+
 def test_lasting_changes_cover_every_day(spark, small_root):
     rows = jobs.lasting_changes(spark, small_root).collect()
     assert len(rows) > 10 and all(r["first_day"] <= r["last_day"] and r["n_days"] >= 1 for r in rows)
