@@ -46,6 +46,9 @@ COMMON_SHINGLES = 1_000_000
 FAMILY_SHINGLES = 1_000_000
 # Texts of regions with more than this are one family without looking at pairs.
 CROWDED = 128
+# Pairs of sets counted at once; a shingle is frequent if more than one in this many sets hold it.
+BLOCK_PAIRS = 2**21
+FREQUENT_PART = 16
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -145,54 +148,81 @@ def _pairs_in_regions(regions: pd.DataFrame) -> pd.DataFrame:
     return pairs.drop_duplicates()
 
 
-def link_sets(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Pairs of places that connect all sets within the distance, directly or through others.
+def _common_counts(sets: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from places to how many shingles those sets have in common with each set.
 
-    Each pivot takes the sets near it; only those up to twice as far can have
-    partners among them. Common shingles are counted through an index.
+    Shingles that many sets hold are counted by a matrix product, the others through an index.
     """
     size = np.array([len(s) for s in sets])
     owner, values = np.repeat(np.arange(len(sets)), size), np.concatenate(sets)
     order = np.argsort(values, kind="stable")
-    owner = owner[order]
     _, start, place, count = np.unique(values[order], return_index=True, return_inverse=True, return_counts=True)
-    ranks = np.empty(len(order), int)
-    ranks[order] = place
-    ends = np.cumsum(size)
-    group, open_ = np.arange(len(sets)), np.ones(len(sets), bool)
-
-    def common_with(i: int) -> np.ndarray:
-        own = ranks[ends[i] - size[i]:ends[i]]
-        own = own[count[own] > 1]
-        lengths = count[own]
-        rows = np.repeat(start[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        return np.bincount(owner[rows], minlength=len(sets))
-
-    for pivot in np.argsort(size, kind="stable"):
-        if not open_[pivot]:
-            continue
-        open_[pivot] = False
-        common = common_with(pivot)
-        union = size + size[pivot] - common
-        near = open_ & (OF * common >= NEAR * union)
-        for other in np.flatnonzero(near):
-            yield int(pivot), int(other)
-        open_ &= ~near
-        if not near.any():
-            continue
-        group[near] = group[pivot]
-        # Distance over 2 * (1 - NEAR / OF) from the pivot: no partner among its near sets.
-        for other in np.flatnonzero(open_ & (OF * common >= (2 * NEAR - OF) * union) & (common > 0)):
-            theirs = common_with(other)
-            partner = np.flatnonzero(near & (OF * theirs >= NEAR * (size + size[other] - theirs)))
-            if len(partner):
-                yield int(other), int(partner[0])
-
-
-def _link_family(texts: pd.DataFrame) -> pd.DataFrame:
-    sets = {set_key(s): s for s in shingle_sets(pa.array(texts["text"], pa.string())) if len(s)}
-    nodes = list(sets)
-    links = [(nodes[a], nodes[b]) for a, b in link_sets(list(sets.values()))] if len(nodes) > 1 else []
+    column = np.empty(len(order), int)
+    column[order] = place
+    holders, ends = owner[order], np.cumsum(size)
+    frequent = count > max(1, len(sets) // FREQUENT_PART)
+    held = np.zeros((len(sets), frequent.sum()), np.float32)
+    dense = frequent[column]
+    held[owner[dense], (np.cumsum(frequent) - 1)[column[dense]]] = 1
+    indexed = (count > 1) & ~frequent
+
+    def common(places: np.ndarray) -> np.ndarray:
+        found = (held[places] @ held.T).astype(int)
+        for row, i in zip(found, places):
+            own = column[ends[i] - size[i]:ends[i]]
+            own = own[indexed[own]]
+            lengths = count[own]
+            rows = np.repeat(start[own] - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+            row += np.bincount(holders[rows], minlength=len(sets))
+        return found
+
+    return common
+
+
+def link_sets(sets: list[np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Pairs of places that connect all sets within the distance, directly or through others.
+
+    Each pivot takes the sets near it; only those up to twice as far can have
+    partners among them. A set is counted against the others at most twice, as a
+    possible pivot and when a pivot takes it, however many pivots there are.
+    """
+    size = np.array([len(s) for s in sets])
+    common_with, open_ = _common_counts(sets), np.ones(len(sets), bool)
+    order, block = np.argsort(size, kind="stable"), max(1, BLOCK_PAIRS // len(sets))
+    while len(order := order[open_[order]]):
+        pivots, order = order[:block], order[block:]
+        for pivot, common in zip(pivots, common_with(pivots)):
+            if not open_[pivot]:
+                continue
+            open_[pivot] = False
+            union = size + size[pivot] - common
+            near = np.flatnonzero(open_ & (OF * common >= NEAR * union))
+            open_[near] = False
+            for other in near:
+                yield int(pivot), int(other)
+            # Distance over 2 * (1 - NEAR / OF) from the pivot: no partner among its near sets.
+            far = np.flatnonzero(open_ & (OF * common >= (2 * NEAR - OF) * union) & (common > 0))
+            for first in range(0, len(near), block):
+                if not len(far):
+                    break
+                taken = near[first:first + block]
+                theirs = common_with(taken)[:, far]
+                partners = OF * theirs >= NEAR * (size[taken][:, None] + size[far] - theirs)
+                linked = partners.any(0)
+                for other, partner in zip(far[linked], taken[partners.argmax(0)[linked]]):
+                    yield int(other), int(partner)
+                far = far[~linked]
+
+
+def _link_families(texts: pd.DataFrame) -> pd.DataFrame:
+    families: dict[int, dict[int, np.ndarray]] = {}
+    for family, shingles in zip(texts["component_id"], shingle_sets(pa.array(texts["text"], pa.string()))):
+        if len(shingles):
+            families.setdefault(family, {})[set_key(shingles)] = shingles
+    links = []
+    for sets in families.values():
+        nodes = list(sets)
+        links += [(nodes[a], nodes[b]) for a, b in link_sets(list(sets.values()))]
     a, b = np.array(links, np.int64).reshape(-1, 2).T
     a, b = group_links(a, b)
     return pd.DataFrame({"a": a, "b": b})
@@ -248,10 +278,10 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     own = F.when(F.col("shingles") > FAMILY_SHINGLES, F.col("component_id"))
     shared = F.array(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).cast("int"))
     members = saved("members", members.join(sizes, "component_id").select(
-        "doc_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
+        "doc_id", "component_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
             _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")))
     groups = saved("grouped", docs.join(members, "doc_id").groupBy("family", "task").applyInPandas(
-        _link_family, "a long, b long")).toDF("node", "component_id")
+        _link_families, "a long, b long")).toDF("node", "component_id")
     if not groups.groupBy("node").count().where("count > 1").isEmpty():  # groups of several tasks may meet
         groups = saved("groups", connected_components(groups.toDF("a", "b"), f"{folder}/links").withColumnRenamed("id", "node"))
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 from meterflow.llm import jaccard_join
+from meterflow.llm.components import group_links
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -67,5 +69,30 @@ def test_chains_passages_and_odd_texts(spark, saved, monkeypatch):
     assert found(spark, saved("documents", [(i, t, None, None, None) for i, t in rows], DOCUMENTS)) == plain(rows)
 
 
+def test_large_families_count_each_set_at_most_twice(monkeypatch):
+    draw = np.random.default_rng(5)
+    common = draw.integers(0, 2**63, 300).astype(np.uint64)
+    sets = []
+    for i in range(400):  # variants of one text, many of them too far apart to link
+        kept = common[draw.random(300) > draw.choice([0.02, 0.1, 0.2])]
+        sets.append(np.unique(np.concatenate([kept, draw.integers(0, 2**63, 300 - len(kept)).astype(np.uint64)])))
+    counted, counts = [], jaccard_join._common_counts
+
+    def watched(sets):
+        common = counts(sets)
+        return lambda places: counted.extend(places) or common(places)
+
+    monkeypatch.setattr(jaccard_join, "_common_counts", watched)
+    monkeypatch.setattr(jaccard_join, "BLOCK_PAIRS", 400 * 30)
+    a, b = np.array(list(jaccard_join.link_sets(sets))).T
+    assert np.bincount(counted).max() <= 2
+
+    near = [(i, j) for i in range(400) for j in range(i)
+            if 4 * (shared := len(np.intersect1d(sets[i], sets[j]))) >= 3 * (len(sets[i]) + len(sets[j]) - shared)]
+    for found, expected in zip(group_links(a, b), group_links(*np.array(near).T)):
+        assert (found == expected).all()
+    assert 0 < len(np.unique(np.concatenate([a, b]))) < 400
+
+
 def test_no_documents(spark, saved):
     assert found(spark, saved("documents", [], DOCUMENTS)) == []
