@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from meterflow.functions.parse import stripped
 from meterflow.operators import devices, readings
 from meterflow.plans.refresh import refresh_months
-from meterflow.session import materialize
+from meterflow.session import materialize, sent_if_few
 from meterflow.sources.store import append_records
 
 TABLES = ("consumer_docs", "contract_docs", "reading_docs", "device_messages")
@@ -43,7 +43,8 @@ def erase_people(spark: SparkSession, tables: dict[str, DataFrame], emails: list
     sent = materialize(spark, by_contract.unionByName(named).distinct())
 
     def without(name: str, column: str, gone: DataFrame) -> DataFrame:
-        kept = tables[name].withColumn("_key", F.col(column)).join(gone.toDF("_key").distinct(), "_key", "left_anti").drop("_key")
+        keys = sent_if_few(gone.toDF("_key").distinct(), gone)
+        kept = tables[name].withColumn("_key", F.col(column)).join(keys, "_key", "left_anti").drop("_key")
         path = os.path.join(store, f"{name}.parquet")
         append_records(kept, path)
         return spark.read.schema(tables[name].schema).parquet(path)
@@ -53,7 +54,7 @@ def erase_people(spark: SparkSession, tables: dict[str, DataFrame], emails: list
     left = without("reading_docs", "_p.contract", contracts.select("contract"))
     without("device_messages", "msg_id", sent.select("msg_id"))
 
-    gone = contracts.select("contract").distinct()
+    gone = sent_if_few(contracts.select("contract").distinct(), contracts)
     touched = readings.typed_readings(reading_docs).select("contract", F.trunc("ts", "month").alias("month")).distinct().join(
         gone, "contract", "left_semi")
     refresh_months(spark, readings.typed_readings(left), touched, city_contracts.join(gone, "contract", "left_anti"), former,
@@ -64,7 +65,7 @@ def erase_people(spark: SparkSession, tables: dict[str, DataFrame], emails: list
     removed = (
         people.select("email", F.lit("consumer_docs").alias("table_name"), one)
         .unionByName(contracts.select("email", F.lit("contract_docs").alias("table_name"), one))
-        .unionByName(per_contract.join(contracts, "contract").select("email", F.lit("reading_docs").alias("table_name"), "n"))
+        .unionByName(per_contract.join(sent_if_few(contracts, contracts), "contract").select("email", F.lit("reading_docs").alias("table_name"), "n"))
         .unionByName(sent.select("email", F.lit("device_messages").alias("table_name"), one))
         .groupBy("email", "table_name").agg(F.sum("n").alias("removed"))
     )
