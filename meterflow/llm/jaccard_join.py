@@ -49,6 +49,8 @@ CROWDED = 128
 # Pairs of sets counted at once; a shingle is frequent if more than one in this many sets hold it.
 BLOCK_PAIRS = 2**21
 FREQUENT_PART = 16
+# Places of the marks that tell texts of families from others: bounds what every task receives.
+MARKS = 2**26
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -234,6 +236,18 @@ def _pairs_of_parts(parts: Column, part: Column) -> Column:
                        lambda other: F.least(part, other) * parts + F.greatest(part, other))
 
 
+def _marked(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose doc_id is in ``members``, and few others.
+
+    Every task receives one bit per hashed id, of at most MARKS, so that the other texts are not shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, bit = F.floor(place / 64).alias("word"), (place % 64).cast("int")
+    marks = members.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    return (docs.select("*", word, bit.alias("bit")).join(F.broadcast(marks), "word")
+            .where("getbit(marks, bit) = 1").select(docs.columns))
+
+
 def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row.
 
@@ -280,7 +294,7 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     members = saved("members", members.join(sizes, "component_id").select(
         "doc_id", "component_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
             _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")))
-    groups = saved("grouped", docs.join(members, "doc_id").groupBy("family", "task").applyInPandas(
+    groups = saved("grouped", _marked(docs, members).join(members, "doc_id").groupBy("family", "task").applyInPandas(
         _link_families, "a long, b long")).toDF("node", "component_id")
     if not groups.groupBy("node").count().where("count > 1").isEmpty():  # groups of several tasks may meet
         groups = saved("groups", connected_components(groups.toDF("a", "b"), f"{folder}/links").withColumnRenamed("id", "node"))

@@ -94,5 +94,14 @@ def test_large_families_count_each_set_at_most_twice(monkeypatch):
     assert 0 < len(np.unique(np.concatenate([a, b]))) < 400
 
 
+def test_only_texts_of_families_are_shuffled(spark):
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat('text ', id) as text")
+    members = spark.createDataFrame([(i,) for i in [*range(0, 5000, 100), None]], "doc_id long")
+    marked = jaccard_join._marked(docs, members)
+    assert marked.columns == docs.columns
+    kept = [r["doc_id"] for r in marked.collect()]
+    assert len(kept) == len(set(kept)) < 60 and set(range(0, 5000, 100)) <= set(kept)
+
+
 def test_no_documents(spark, saved):
     assert found(spark, saved("documents", [], DOCUMENTS)) == []
