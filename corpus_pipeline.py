@@ -56,12 +56,13 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, root: str) ->
     folder = run_folder(spark, "near-copies")
     docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    jaccard_join.near_duplicate_texts(rows.select(F.col("row").alias("doc_id"), "text"), f"{folder}/join").select(
-        F.col("doc_id").alias("row"), "component_id").write.parquet(f"{folder}/groups")
+    found = jaccard_join.near_duplicate_texts(rows.select(F.col("row").alias("doc_id"), "text"), f"{folder}/join")
+    jaccard_join.in_few_files(found.select(F.col("doc_id").alias("row"), "component_id"), rows).write.parquet(f"{folder}/groups")
     groups = spark.read.parquet(f"{folder}/groups")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = groups.join(rows.select("row", "doc_id"), "row").groupBy("component_id").agg(F.min(order).alias("first"))
-    groups.join(first.select("first.row"), "row", "left_anti").select("row").write.parquet(f"{folder}/copies")
+    copies = groups.join(first.select("first.row"), "row", "left_anti").select("row")
+    jaccard_join.in_few_files(copies, rows).write.parquet(f"{folder}/copies")
     return rows.join(spark.read.parquet(f"{folder}/copies"), "row", "left_anti").select(docs.columns)
 
 

@@ -49,6 +49,8 @@ CROWDED = 128
 # Pairs of sets counted at once; a shingle is frequent if more than one in this many sets hold it.
 BLOCK_PAIRS = 2**21
 FREQUENT_PART = 16
+# Fewest files of a step that is saved for the next ones.
+LEAST_FILES = 24
 # Places of the marks that tell texts of families from others: bounds what every task receives.
 MARKS = 2**26
 
@@ -248,6 +250,14 @@ def _marked(docs: DataFrame, members: DataFrame) -> DataFrame:
             .where("getbit(marks, bit) = 1").select(docs.columns))
 
 
+def in_few_files(frame: DataFrame, like: DataFrame) -> DataFrame:
+    """``frame``, to be saved in no more files than ``like`` was read from, or LEAST_FILES.
+
+    Steps of a few numbers per text would else leave one tiny file per shuffle partition.
+    """
+    return frame.coalesce(max(LEAST_FILES, len(like.inputFiles())))
+
+
 def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, n_shingles and component_id (smallest doc_id reachable by links) of every row.
 
@@ -276,24 +286,25 @@ def near_duplicate_texts(docs: DataFrame, folder: str) -> DataFrame:
     per_node = texts.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("profile").alias("profile"), F.max("n_shingles").alias("size"))
     buckets = F.pmod(F.xxhash64("shingle"), F.lit(max(24, regions.count() // 50_000)))
-    pairs = saved("pairs", regions.groupBy(buckets).applyInPandas(_pairs_in_regions, "a long, b long, sure boolean")
-                  .groupBy("a", "b").agg(F.max("sure").alias("sure")))
+    pairs = saved("pairs", in_few_files(regions.groupBy(buckets).applyInPandas(_pairs_in_regions, "a long, b long, sure boolean")
+                  .groupBy("a", "b").agg(F.max("sure").alias("sure")), profiles))
     profile_of = per_node.select("node", "profile")
     near = (pairs.where("not sure").join(profile_of.toDF("a", "profile_a"), "a").join(profile_of.toDF("b", "profile_b"), "b")
             .where(F.pandas_udf(may_be_near, "boolean")("profile_a", "profile_b")).select("a", "b"))
-    families = saved("families", connected_components(near.unionByName(pairs.where("sure").select("a", "b")), f"{folder}/ties"))
+    ties = in_few_files(near.unionByName(pairs.where("sure").select("a", "b")), profiles)
+    families = saved("families", in_few_files(connected_components(ties, f"{folder}/ties"), profiles))
 
     # Small families share a task; a large one is cut into parts, and each pair of parts is a task.
     members = families.join(per_node.select(F.col("node").alias("id"), "doc_id", "size"), "id")
-    sizes = saved("sizes", members.groupBy("component_id").agg(F.sum("size").alias("shingles")))
+    sizes = saved("sizes", in_few_files(members.groupBy("component_id").agg(F.sum("size").alias("shingles")), profiles))
     half = FAMILY_SHINGLES // 2
     tasks = max(24, (sizes.agg(F.sum("shingles")).first()[0] or 0) // half)
     parts = F.ceil(F.col("shingles") / half).cast("int")
     own = F.when(F.col("shingles") > FAMILY_SHINGLES, F.col("component_id"))
     shared = F.array(F.pmod(F.xxhash64("component_id"), F.lit(tasks)).cast("int"))
-    members = saved("members", members.join(sizes, "component_id").select(
+    members = saved("members", in_few_files(members.join(sizes, "component_id").select(
         "doc_id", "component_id", own.alias("family"), F.explode(F.when(own.isNull(), shared).otherwise(
-            _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")))
+            _pairs_of_parts(parts, F.pmod(F.xxhash64("id"), parts).cast("int")))).alias("task")), profiles))
     groups = saved("grouped", _marked(docs, members).join(members, "doc_id").groupBy("family", "task").applyInPandas(
         _link_families, "a long, b long")).toDF("node", "component_id")
     if not groups.groupBy("node").count().where("count > 1").isEmpty():  # groups of several tasks may meet

@@ -105,3 +105,21 @@ def test_only_texts_of_families_are_shuffled(spark):
 
 def test_no_documents(spark, saved):
     assert found(spark, saved("documents", [], DOCUMENTS)) == []
+
+
+def test_small_steps_are_saved_in_few_files(spark, tmp_path):
+    """However many partitions a shuffle has: 80 pairs of near copies, made up here, would fill most of 60."""
+    texts = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(80)]
+    docs = spark.createDataFrame([(2 * i + k, t + " end" * k) for i, t in enumerate(texts) for k in (0, 1)], "doc_id long, text string")
+    conf = {"spark.sql.shuffle.partitions": "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    former = {k: spark.conf.get(k) for k in conf}
+    try:
+        for key, value in conf.items():
+            spark.conf.set(key, value)
+        groups = jaccard_join.near_duplicate_texts(docs, str(tmp_path / "join")).collect()
+    finally:
+        for key, value in former.items():
+            spark.conf.set(key, value)
+    assert all(r["component_id"] == r["doc_id"] // 2 * 2 for r in groups) and len(groups) == 160
+    for step in ("pairs", "families", "sizes", "members", "ties/links"):
+        assert len(list((tmp_path / "join" / step).glob("*.parquet"))) <= jaccard_join.LEAST_FILES, step
